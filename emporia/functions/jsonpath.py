@@ -11,7 +11,7 @@ row; every field is then read from the variant on the JVM side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Second array element used to detect text after the first JSON value.
@@ -25,9 +25,7 @@ def _wrapped(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + _SENTINEL_JSON + "]")))
 
 
-def is_single_object(value: Column) -> Column:
-    """True when ``value`` is exactly one JSON object (never null)."""
-    wrapped = _wrapped(value)
+def _valid(value: Column, wrapped: Column) -> Column:
     ok = (
         wrapped.isNotNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
@@ -38,9 +36,32 @@ def is_single_object(value: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def parse_object(value: Column) -> Column:
-    """The body as a variant object, or null when it is not one JSON object."""
-    return F.when(is_single_object(value), F.try_variant_get(_wrapped(value), "$[0]", "variant"))
+def is_single_object(value: Column) -> Column:
+    """True when ``value`` is exactly one JSON object (never null)."""
+    return _valid(value, _wrapped(value))
+
+
+def with_parsed(df: DataFrame, value_col: str = "value", out_col: str = "rec") -> DataFrame:
+    """Add ``out_col``: the body as a variant object, null unless it is one JSON object.
+
+    The parse runs once per row: it is its own projection, referenced several
+    times by the next one, which Spark does not inline.
+    """
+    tmp = "_wrapped_body"
+    staged = df.withColumn(tmp, _wrapped(F.col(value_col)))
+    rec = F.when(_valid(F.col(value_col), F.col(tmp)),
+                 F.try_variant_get(F.col(tmp), "$[0]", "variant"))
+    return staged.withColumn(out_col, rec).drop(tmp)
+
+
+def rows_where(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    """Rows satisfying ``cond``, projected to ``cols``.
+
+    Written as a generator (``inline`` of a zero- or one-element array) so that
+    the condition and every later filter are evaluated on the computed columns
+    and never pushed back onto the JSON decoding below.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
 
 
 def get(v: Column, path: str, type_: str = "string") -> Column:
@@ -59,7 +80,7 @@ def get_variant(v: Column, path: str) -> Column:
 def is_present(v: Column, path: str) -> Column:
     """The field exists and is not JSON null."""
     sub = get_variant(v, path)
-    return sub.isNotNull() & ~F.is_variant_null(sub)
+    return F.coalesce(sub.isNotNull() & ~F.is_variant_null(sub), F.lit(False))
 
 
 def is_object(v: Column, path: str) -> Column:

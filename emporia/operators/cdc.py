@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from emporia.functions.jsonpath import get, get_variant, parse_object, to_json_text
+from emporia.functions.jsonpath import get, get_variant, rows_where, to_json_text, with_parsed
 
 RECORD_KEY = ["log_partition", "log_offset"]
 
@@ -33,33 +33,30 @@ def _op(type_col: Column) -> Column:
 
 
 def decode(raw: DataFrame) -> DataFrame:
-    """Envelope fields of every change record; ``rec`` is null for malformed bodies."""
-    rec = F.col("rec")
-    return raw.select(
-        *RECORD_KEY, "arrived_at", "value", parse_object(F.col("value")).alias("rec")
-    ).select(
-        *RECORD_KEY, "arrived_at", "value", "rec",
-        get(rec, "$.table").alias("table_name"),
-        get(rec, "$.type").alias("type"),
-    )
+    """Every change record with ``rec``, its body as a variant (null when malformed)."""
+    return with_parsed(raw.select(*RECORD_KEY, "arrived_at", "value"))
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
     """Change records whose body is not one JSON object."""
-    return decoded.where(F.col("rec").isNull()).select(
-        *RECORD_KEY, F.lit("malformed").alias("reason"), "value"
-    ).dropDuplicates(RECORD_KEY)
+    return rows_where(decoded, F.col("rec").isNull(), [
+        F.col("log_partition"), F.col("log_offset"), F.lit("malformed").alias("reason"),
+        F.col("value"),
+    ]).dropDuplicates(RECORD_KEY)
 
 
 def row_changes(decoded: DataFrame) -> DataFrame:
-    """Changes that carry a row: op, row id and the row image as a variant."""
+    """Changes that carry a row: table, type, op, row id and the row image as a variant."""
     rec = F.col("rec")
-    return decoded.where(rec.isNotNull()).select(
-        *RECORD_KEY, "arrived_at", "table_name", "type",
-        _op(F.col("type")).alias("op"),
+    op = _op(get(rec, "$.type"))
+    return rows_where(decoded, op.isNotNull(), [
+        F.col("log_partition"), F.col("log_offset"), F.col("arrived_at"),
+        get(rec, "$.table").alias("table_name"),
+        get(rec, "$.type").alias("type"),
+        op.alias("op"),
         get(rec, "$.data.id", "bigint").alias("id"),
         get_variant(rec, "$.data").alias("data"),
-    ).where(F.col("op").isNotNull())
+    ])
 
 
 MAX_ROUTES = 10_000

@@ -27,8 +27,9 @@ from emporia.functions.jsonpath import (
     get_variant,
     is_object,
     is_present,
-    parse_object,
+    rows_where,
     to_json_text,
+    with_parsed,
 )
 
 RECORD_KEY = ["log_partition", "log_offset"]
@@ -58,9 +59,8 @@ def decode(raw: DataFrame) -> DataFrame:
     flags ``has_err``, ``has_common``, ``has_page`` and ``has_start``.
     """
     rec = F.col("rec")
-    return raw.select(
-        *RECORD_KEY, "arrived_at", "value", parse_object(F.col("value")).alias("rec")
-    ).select(
+    parsed = with_parsed(raw.select(*RECORD_KEY, "arrived_at", "value"))
+    return parsed.select(
         "*",
         is_present(rec, "$.err").alias("has_err"),
         is_object(rec, "$.common").alias("has_common"),
@@ -83,25 +83,33 @@ def _page(rec: Column) -> list[Column]:
     ]
 
 
-def _usable(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("rec").isNotNull() & ~F.col("has_err") & F.col("has_common"))
+def _keys() -> list[Column]:
+    return [F.col(c) for c in RECORD_KEY]
+
+
+def _usable() -> Column:
+    return F.col("rec").isNotNull() & ~F.col("has_err") & F.col("has_common")
+
+
+def _is_page() -> Column:
+    return _usable() & F.col("has_page")
 
 
 def page_rows(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per page-view record, with the envelope ``ts``."""
     rec = F.col("rec")
-    out = _usable(decoded).where("has_page").select(
-        *RECORD_KEY, *_common(rec), *_page(rec), get(rec, "$.ts", "bigint").alias("ts")
-    )
+    out = rows_where(decoded, _is_page(), [
+        *_keys(), *_common(rec), *_page(rec), get(rec, "$.ts", "bigint").alias("ts"),
+    ])
     return out.dropDuplicates(RECORD_KEY) if dedupe else out
 
 
 def action_rows(decoded: DataFrame) -> DataFrame:
     """One row per element of ``actions`` on page records, with the action's own ``ts``."""
     rec = F.col("rec")
-    exploded = _usable(decoded).where("has_page").select(
+    exploded = decoded.select(
         *RECORD_KEY, *_common(rec), *_page(rec),
-        F.posexplode(get_array(rec, "$.actions")).alias("pos", "el"),
+        F.posexplode(F.when(_is_page(), get_array(rec, "$.actions"))).alias("pos", "el"),
     )
     el = F.col("el")
     return exploded.select(
@@ -118,10 +126,10 @@ def action_rows(decoded: DataFrame) -> DataFrame:
 def display_rows(decoded: DataFrame) -> DataFrame:
     """One row per element of ``displays`` on page records, with the record's ``ts``."""
     rec = F.col("rec")
-    exploded = _usable(decoded).where("has_page").select(
+    exploded = decoded.select(
         *RECORD_KEY, *_common(rec), *_page(rec),
         get(rec, "$.ts", "bigint").alias("ts"),
-        F.posexplode(get_array(rec, "$.displays")).alias("pos", "el"),
+        F.posexplode(F.when(_is_page(), get_array(rec, "$.displays"))).alias("pos", "el"),
     )
     el = F.col("el")
     return exploded.select(
@@ -140,26 +148,26 @@ def display_rows(decoded: DataFrame) -> DataFrame:
 def start_rows(decoded: DataFrame) -> DataFrame:
     """One row per launch record; ``ts`` is the start object's own, else the envelope's."""
     rec = F.col("rec")
-    return _usable(decoded).where("has_start").select(
-        *RECORD_KEY, *_common(rec),
+    return rows_where(decoded, _usable() & F.col("has_start"), [
+        *_keys(), *_common(rec),
         get(rec, "$.start.entry").alias("entry"),
         get(rec, "$.start.open_ad_id", "bigint").alias("open_ad_id"),
         get(rec, "$.start.loading_time", "bigint").alias("loading_time_ms"),
         get(rec, "$.start.open_ad_ms", "bigint").alias("open_ad_ms"),
         get(rec, "$.start.open_ad_skip_ms", "bigint").alias("open_ad_skip_ms"),
         F.coalesce(get(rec, "$.start.ts", "bigint"), get(rec, "$.ts", "bigint")).alias("ts"),
-    ).dropDuplicates(RECORD_KEY)
+    ]).dropDuplicates(RECORD_KEY)
 
 
 def error_rows(decoded: DataFrame) -> DataFrame:
     """One row per error record; ``err`` serialised as JSON text."""
     rec = F.col("rec")
-    return decoded.where(F.col("rec").isNotNull() & F.col("has_err")).select(
-        *RECORD_KEY,
+    return rows_where(decoded, F.col("rec").isNotNull() & F.col("has_err"), [
+        *_keys(),
         get(rec, "$.common.mid").alias("mid"),
         get(rec, "$.ts", "bigint").alias("ts"),
         to_json_text(get_variant(rec, "$.err")).alias("err"),
-    ).dropDuplicates(RECORD_KEY)
+    ]).dropDuplicates(RECORD_KEY)
 
 
 def reject_rows(decoded: DataFrame) -> DataFrame:
@@ -168,9 +176,9 @@ def reject_rows(decoded: DataFrame) -> DataFrame:
         F.when(F.col("rec").isNull(), F.lit("malformed"))
         .when(~F.col("has_err") & ~F.col("has_common"), F.lit("no_common"))
     )
-    return decoded.select(*RECORD_KEY, reason.alias("reason"), "value").where(
-        F.col("reason").isNotNull()
-    ).dropDuplicates(RECORD_KEY)
+    return rows_where(decoded, reason.isNotNull(), [
+        *_keys(), reason.alias("reason"), F.col("value"),
+    ]).dropDuplicates(RECORD_KEY)
 
 
 def session_entries(pages: DataFrame) -> DataFrame:
@@ -192,6 +200,5 @@ def split(decoded: DataFrame) -> dict[str, DataFrame]:
 
 def event_ts(decoded: DataFrame) -> DataFrame:
     """Records with a numeric envelope ``ts``: key, arrival time and ``ts``."""
-    return decoded.select(
-        *RECORD_KEY, "arrived_at", get(F.col("rec"), "$.ts", "bigint").alias("ts")
-    ).where(F.col("ts").isNotNull())
+    ts = get(F.col("rec"), "$.ts", "bigint")
+    return rows_where(decoded, ts.isNotNull(), [*_keys(), F.col("arrived_at"), ts.alias("ts")])

@@ -86,6 +86,16 @@ def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> Non
     w.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace only the partitions present in ``df``; others stay as they are."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def to_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:
     """Serialise rows to topic messages: JSON ``value`` (nulls omitted), optional ``key``."""
     value = F.to_json(F.struct(*[F.col(c) for c in df.columns]))

@@ -39,12 +39,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a topic dump stored in very few files over the cluster's cores.
+
+    Decoding JSON is the costly step of every job, and a dump held in one
+    small file would otherwise be decoded by one task.  A large input already
+    has many splits and is left as it is, so this never adds a shuffle there.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_log")
+    return spread(read_table(spark, data_dir, "app_log"))
 
 
 def db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "db_changes")
+    return spread(read_table(spark, data_dir, "db_changes"))
 
 
 def base_province(spark: SparkSession, data_dir: str) -> DataFrame:
