@@ -89,7 +89,7 @@ LOG_ACTIONS_SQL = LOG_RECORDS_CTE + """
   WHERE json_type(json_extract(f.j, '$.actions')) = 'ARRAY'
 ), el AS (
   SELECT arr.*, CAST(i AS INTEGER) AS action_pos, json_extract(a, '$[' || (i - 1) || ']') AS e
-  FROM arr, range(1, json_array_length(a) + 1) t(i)
+  FROM arr, range(CAST(1 AS BIGINT), CAST(json_array_length(a) AS BIGINT) + 1) t(i)
 )
 SELECT log_partition, log_offset, action_pos, mid, user_id, province_id, channel, is_new,
        model, operate_system, version_code, page_id, last_page_id, page_item, page_item_type,
@@ -109,7 +109,7 @@ LOG_DISPLAYS_SQL = LOG_RECORDS_CTE + """
   WHERE json_type(json_extract(f.j, '$.displays')) = 'ARRAY'
 ), el AS (
   SELECT arr.*, CAST(i AS INTEGER) AS display_pos, json_extract(a, '$[' || (i - 1) || ']') AS e
-  FROM arr, range(1, json_array_length(a) + 1) t(i)
+  FROM arr, range(CAST(1 AS BIGINT), CAST(json_array_length(a) AS BIGINT) + 1) t(i)
 )
 SELECT log_partition, log_offset, display_pos, mid, user_id, province_id, channel, is_new,
        model, operate_system, version_code, page_id, last_page_id, page_item, page_item_type,
