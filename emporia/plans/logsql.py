@@ -238,3 +238,27 @@ SELECT source, log_partition, sum(n) AS rows, count(*) AS offsets,
        sum(n) - count(*) AS replays, count(*) - count(DISTINCT body) AS repeats
 FROM per_offset GROUP BY ALL
 """
+
+
+def _with_users(prefix_cte: str) -> str:
+    from emporia.plans.cdcsql import CHANGES_CTE
+
+    return prefix_cte + ", " + CHANGES_CTE.strip()[len("WITH"):]
+
+
+_AGE_AT_DT = (
+    "CAST(year(f.dt) - year(u.birthday) - CASE WHEN month(f.dt) * 100 + day(f.dt)"
+    " < month(u.birthday) * 100 + day(u.birthday) THEN 1 ELSE 0 END AS INTEGER)"
+)
+
+DAU_BUILD_SQL = _with_users(FIRST_ENTRIES_CTE) + f"""
+SELECT f.mid, f.user_id, f.province_id, f.channel, f.is_new, f.model, f.operate_system,
+       f.version_code, f.page_id, f.page_item, f.page_item_type, f.during_time,
+       u.gender AS user_gender, {_AGE_AT_DT} AS user_age,
+       p.name AS province_name, p.iso_code AS province_iso_code,
+       p.iso_3166_2 AS province_3166_2, p.area_code AS province_area_code,
+       f.dt, f.hr, f.ts
+FROM first_entries f
+LEFT JOIN users u ON u.id = TRY_CAST(f.user_id AS BIGINT)
+LEFT JOIN base_province p ON p.id = TRY_CAST(trim(f.province_id) AS BIGINT)
+"""
