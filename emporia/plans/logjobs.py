@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,20 +57,20 @@ def sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_split(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Split one input of behaviour records into six output tables under ``out_dir``.
 
-    The batch is decoded once and kept (memory, then local disk) while the six
-    outputs are written; a lost executor's share is recomputed from the input.
-    Each output is replaced as a whole, so rerunning the same input gives the
-    same tables.  Returns output name -> table path.
+    Each output is one job that scans and decodes the input itself, projecting
+    only its own columns before its re-delivery shuffle.  Caching the decoded
+    input for all six instead costs more than it saves (the variant rows are
+    large, and at scale they would not fit in executor memory), and a job that
+    loses an executor simply recomputes the lost splits.  Each output is
+    replaced as a whole, so rerunning the same input gives the same tables.
+    Returns output name -> table path.
     """
-    decoded = logs.decode(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = {}
-        for name, df in logs.split(decoded).items():
-            paths[name] = f"{out_dir}/{name}"
-            sinks.overwrite(df, paths[name])
-        return paths
-    finally:
-        decoded.unpersist()
+    decoded = logs.decode(raw)
+    paths = {}
+    for name, df in logs.split(decoded).items():
+        paths[name] = f"{out_dir}/{name}"
+        sinks.overwrite(df, paths[name])
+    return paths
 
 
 def output_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
