@@ -45,11 +45,18 @@ def rejects(decoded: DataFrame) -> DataFrame:
     ]).dropDuplicates(RECORD_KEY)
 
 
-def row_changes(decoded: DataFrame) -> DataFrame:
-    """Changes that carry a row: table, type, op, row id and the row image as a variant."""
+def row_changes(decoded: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Changes that carry a row: table, type, op, row id and the row image as a variant.
+
+    ``tables`` keeps only changes of those tables, decided before the row
+    image is copied out of the envelope.
+    """
     rec = F.col("rec")
     op = _op(get(rec, "$.type"))
-    return rows_where(decoded, op.isNotNull(), [
+    cond = op.isNotNull()
+    if tables is not None:
+        cond = cond & get(rec, "$.table").isin(list(tables))
+    return rows_where(decoded, cond, [
         F.col("log_partition"), F.col("log_offset"), F.col("arrived_at"),
         get(rec, "$.table").alias("table_name"),
         get(rec, "$.type").alias("type"),

@@ -84,7 +84,7 @@ def user_age_as_of(spark: SparkSession, data_dir: str, as_of=dt.date(2025, 3, 31
 
 def order_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines, one per line id."""
-    return orders.lines(inputs.changes(spark, data_dir))
+    return orders.lines(inputs.changes(spark, data_dir, ["order_detail"]))
 
 
 def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +94,13 @@ def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headers and lines matched by order id: matched, header-only or line-only."""
-    ch = inputs.changes(spark, data_dir)
+    ch = inputs.changes(spark, data_dir, ["order_info", "order_detail"])
     return orders.match_status(orders.headers(ch), orders.lines(ch))
 
 
 def order_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every order from its full change history."""
-    return orders.status_current(inputs.changes(spark, data_dir))
+    return orders.status_current(inputs.changes(spark, data_dir, ["order_info"]))
 
 
 def wide_table(path: str) -> sinks.KeyedTable:
@@ -125,7 +125,7 @@ def order_wide_backfill(spark: SparkSession, data_dir: str, bound_seconds: int =
     represented by a join under a tighter time bound.
     """
     table = wide_table(work_dir(spark, "order_wide_backfill"))
-    ch = inputs.changes(spark, data_dir)
+    ch = inputs.changes(spark, data_dir, ["order_detail"])
     lines = orders.lines(ch)
     hdr = inputs.enriched_headers(spark, data_dir)
     streamed = orders.wide(lines, hdr, bound_seconds)

@@ -31,35 +31,38 @@ def first_entries(spark: SparkSession, data_dir: str, payload=None) -> DataFrame
     return dau.first_entries(session_entries(spark, data_dir, dedupe=False), payload)
 
 
-def changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.row_changes(cdc.decode(tables.db_changes(spark, data_dir)))
+def changes(spark: SparkSession, data_dir: str, only: list[str] | None = None) -> DataFrame:
+    """Row changes of the change log; ``only`` restricts them to some tables."""
+    return cdc.row_changes(cdc.decode(tables.db_changes(spark, data_dir)), only)
 
 
-def snapshot(spark: SparkSession, data_dir: str, keep_deleted: bool = False) -> DataFrame:
-    return cdc.dim_snapshot(changes(spark, data_dir), tables.cdc_routes(spark, data_dir),
+def snapshot(spark: SparkSession, data_dir: str, keep_deleted: bool = False,
+             only: list[str] | None = None) -> DataFrame:
+    return cdc.dim_snapshot(changes(spark, data_dir, only), tables.cdc_routes(spark, data_dir),
                             keep_deleted=keep_deleted)
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users_from_snapshot(snapshot(spark, data_dir))
+    return users_from_snapshot(snapshot(spark, data_dir, only=["user_info"]))
 
 
 def skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.dimension(snapshot(spark, data_dir), "sku_info", {
+    return cdc.dimension(snapshot(spark, data_dir, only=["sku_info"]), "sku_info", {
         "spu_name": "string", "tm_name": "string", "category_name": "string",
     })
 
 
 def enriched_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.enrich_headers(
-        orders.headers(changes(spark, data_dir)),
+        orders.headers(changes(spark, data_dir, ["order_info"])),
         tables.base_province(spark, data_dir),
         users(spark, data_dir),
     )
 
 
 def order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.wide(orders.lines(changes(spark, data_dir)), enriched_headers(spark, data_dir))
+    return orders.wide(orders.lines(changes(spark, data_dir, ["order_detail"])),
+                       enriched_headers(spark, data_dir))
 
 
 def dau_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -328,7 +328,7 @@ def order_join_stream(stream: DataFrame, bound_hours: int = 24) -> DataFrame:
     join state is dropped once no partner can arrive any more.  Either side may
     come first.
     """
-    changes = cdc.row_changes(cdc.decode(stream))
+    changes = cdc.row_changes(cdc.decode(stream), ["order_info", "order_detail"])
     hdr_raw = changes.where((F.col("table_name") == "order_info") & (F.col("op") == "I"))
     line_raw = changes.where((F.col("table_name") == "order_detail") & (F.col("op") == "I"))
     hdr = orders.header_columns(hdr_raw.select("id", "data"))
