@@ -262,3 +262,64 @@ FROM first_entries f
 LEFT JOIN users u ON u.id = TRY_CAST(f.user_id AS BIGINT)
 LEFT JOIN base_province p ON p.id = TRY_CAST(trim(f.province_id) AS BIGINT)
 """
+
+
+# Sessions: a running count of entry views per device numbers the sessions;
+# views before the first entry (count 0) belong to none.
+SESSIONS_CTE = LOG_RECORDS_CTE + f"""
+, views AS (
+  SELECT *, sum(CASE WHEN last_page_id IS NULL THEN 1 ELSE 0 END) OVER (
+           PARTITION BY mid ORDER BY ts, log_partition, log_offset
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess_no,
+         lead(page_id) OVER (PARTITION BY mid ORDER BY ts, log_partition, log_offset) AS next_page,
+         lead(last_page_id IS NULL) OVER (PARTITION BY mid ORDER BY ts, log_partition, log_offset)
+           AS next_is_entry
+  FROM pages WHERE mid IS NOT NULL AND ts IS NOT NULL
+), sess AS (
+  SELECT mid, sess_no,
+         arg_min_null(log_partition, (ts, log_partition, log_offset)) AS log_partition,
+         arg_min_null(log_offset, (ts, log_partition, log_offset)) AS log_offset,
+         min(ts) AS session_start, max(ts) AS last_ts,
+         arg_min_null(channel, (ts, log_partition, log_offset)) AS channel,
+         arg_min_null(is_new, (ts, log_partition, log_offset)) AS is_new,
+         arg_min_null(user_id, (ts, log_partition, log_offset)) AS user_id,
+         count(*) AS pages, sum(coalesce(during_time, 0)) AS duration_ms
+  FROM views WHERE sess_no > 0 GROUP BY mid, sess_no
+), sessions AS (
+  SELECT log_partition, log_offset, mid,
+         (DATE '1970-01-01' + CAST(floor(session_start / 86400000) AS INTEGER)) AS dt,
+         session_start, last_ts, channel, is_new, user_id, pages,
+         CAST(duration_ms AS BIGINT) AS duration_ms, pages = 1 AS bounce
+  FROM sess
+)
+"""
+
+SESSIONS_BUILD_SQL = SESSIONS_CTE + "SELECT * FROM sessions"
+
+REPORT_CHANNEL_BOUNCE_SQL = SESSIONS_CTE + """
+SELECT channel, count(*) AS sessions, count(*) FILTER (WHERE bounce) AS bounces,
+       CAST(count(*) FILTER (WHERE bounce) AS DOUBLE) / count(*) AS bounce_rate
+FROM sessions WHERE dt BETWEEN DATE '2025-03-24' AND DATE '2025-03-30' AND channel IS NOT NULL
+GROUP BY channel
+"""
+
+REPORT_NEW_VS_RETURNING_SQL = SESSIONS_CTE + """
+SELECT CASE WHEN is_new = '1' THEN 'new' ELSE 'old' END AS visitor_type,
+       count(*) AS sessions, sum(pages) AS pv, count(DISTINCT mid) AS uv,
+       CAST(count(*) FILTER (WHERE bounce) AS DOUBLE) / count(*) AS bounce_rate,
+       avg(duration_ms) AS avg_duration_ms, CAST(sum(pages) AS DOUBLE) / count(*) AS avg_pages
+FROM sessions WHERE dt BETWEEN DATE '2025-03-24' AND DATE '2025-03-30'
+GROUP BY 1
+"""
+
+REPORT_PAGE_PATH_SQL = SESSIONS_CTE + """
+, in_window AS (
+  SELECT mid, sess_no FROM sess
+  WHERE (DATE '1970-01-01' + CAST(floor(session_start / 86400000) AS INTEGER))
+        BETWEEN DATE '2025-03-24' AND DATE '2025-03-30'
+)
+SELECT v.page_id AS source, v.next_page AS target, count(*) AS value
+FROM views v JOIN in_window w USING (mid, sess_no)
+WHERE v.next_is_entry = false AND v.page_id IS NOT NULL AND v.next_page IS NOT NULL
+GROUP BY 1, 2
+"""

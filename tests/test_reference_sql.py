@@ -7,7 +7,9 @@ import os
 import pytest
 
 from compare import diff
-from emporia.plans import cdcjobs, cdcsql, daujobs, logjobs, logsql, qualityjobs, reportjobs
+from emporia.plans import (
+    cdcjobs, cdcsql, daujobs, logjobs, logsql, qualityjobs, reportjobs, searchjobs, searchsql,
+)
 
 CASES = [
     (logjobs.log_split, logsql.LOG_SPLIT_SQL),
@@ -36,6 +38,17 @@ CASES = [
     (cdcjobs.order_match_status, cdcsql.ORDER_MATCH_STATUS_SQL),
     (cdcjobs.order_wide_build, cdcsql.ORDER_WIDE_BUILD_SQL),
     (daujobs.dau_build, logsql.DAU_BUILD_SQL),
+    (logjobs.sessions_build, logsql.SESSIONS_BUILD_SQL),
+    (reportjobs.report_channel_bounce, logsql.REPORT_CHANNEL_BOUNCE_SQL),
+    (reportjobs.report_new_vs_returning, logsql.REPORT_NEW_VS_RETURNING_SQL),
+    (reportjobs.report_page_path, logsql.REPORT_PAGE_PATH_SQL),
+    (searchjobs.item_match, searchsql.ITEM_MATCH_SQL),
+    (searchjobs.item_detail_total, searchsql.ITEM_DETAIL_TOTAL_SQL),
+    (searchjobs.item_stats_gender, searchsql.ITEM_STATS_GENDER_SQL),
+    (searchjobs.item_stats_age, searchsql.ITEM_STATS_AGE_SQL),
+    (searchjobs.item_token_index, searchsql.ITEM_TOKEN_INDEX_SQL),
+    (reportjobs.report_order_total, searchsql.REPORT_ORDER_TOTAL_SQL),
+    (reportjobs.report_orders_by_area, searchsql.REPORT_ORDERS_BY_AREA_SQL),
 ]
 
 
