@@ -130,12 +130,16 @@ def log_split_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
     """Micro-batch function writing the six outputs of the log split."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        decoded = logs.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Keep the raw records (compact text) rather than decoded variants: the
+        # source is read once per batch, and decoding again per output is
+        # cheaper than caching the decoded rows.
+        raw = tables.spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            decoded = logs.decode(raw)
             for name, df in logs.split(decoded).items():
                 write_batch_partition(df, f"{out_dir}/{name}", batch_id)
         finally:
-            decoded.unpersist()
+            raw.unpersist()
 
     return run
 
@@ -172,15 +176,16 @@ def cdc_route_batch(out_dir: str, routes_fn: Callable[[], DataFrame]) -> Callabl
 
     def run(batch: DataFrame, batch_id: int) -> None:
         routes = routes_fn()
-        decoded = cdc.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = tables.spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            decoded = cdc.decode(raw)
             changes = cdc.row_changes(decoded)
             write_batch_partition(cdc.fact_rows(changes, routes), f"{out_dir}/facts", batch_id)
             dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
             cdcjobs.dim_store(f"{out_dir}/dims").write_batch(cdcjobs.store_rows(dims), batch_id)
             write_batch_partition(cdc.rejects(decoded), f"{out_dir}/rejects", batch_id)
         finally:
-            decoded.unpersist()
+            raw.unpersist()
 
     return run
 
@@ -219,7 +224,7 @@ def dau_late_batch(out_dir: str, provinces_fn, users_fn) -> Callable[[DataFrame,
     store = dau_stream_store(f"{out_dir}/dau")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
+        entries = logs.session_entries(logs.page_rows(logs.decode(tables.spread(batch)), dedupe=False))
         first = dau.first_entries(entries)
         rows = dau.enrich(first, provinces_fn(), users_fn()).select(*dau.DAU_COLUMNS, *STORE_EXTRA)
         store.write_batch(rows, batch_id)
@@ -256,7 +261,7 @@ def dau_by_hour_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
+        entries = logs.session_entries(logs.page_rows(logs.decode(tables.spread(batch)), dedupe=False))
         first = dau.first_entries(entries, payload=[]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.write_batch(first.select("dt", "mid", "ts", "page_id", "hr", *STORE_EXTRA), batch_id)
