@@ -163,3 +163,36 @@ FROM joined j
 LEFT JOIN base_province p ON p.id = j.province_id
 LEFT JOIN users u ON u.id = j.user_id
 """
+
+CDC_ROUTE_SQL = CHANGES_CTE + """
+SELECT 'DWD_' || upper(table_name) || '_' || op AS topic, log_partition, log_offset, id,
+       CAST(data AS VARCHAR) AS data
+FROM typed c WHERE EXISTS (
+  SELECT 1 FROM cdc_routes r
+  WHERE r.kind = 'fact' AND r.table_name = c.table_name
+    AND (r.added_at IS NULL OR r.added_at <= c.arrived_at))
+"""
+
+ORDER_ENRICHED_SQL = CHANGES_CTE + f"""
+, hdr AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_offset DESC) AS rn
+    FROM typed WHERE table_name = 'order_info' AND op = 'I') WHERE rn = 1
+), h AS (
+  SELECT id, {_LONG.format('province_id')}, json_extract_string(data, '$.order_status') AS order_status,
+         {_LONG.format('user_id')},
+         {_MONEY.format('total_amount')}, {_MONEY.format('activity_reduce_amount')},
+         {_MONEY.format('coupon_reduce_amount')}, {_MONEY.format('original_total_amount')},
+         {_MONEY.format('feight_fee')}, {_MONEY.format('feight_fee_reduce')},
+         {_TIME.format('expire_time')}, {_TIME.format('refundable_time')},
+         {_TIME.format('create_time')}, {_TIME.format('operate_time')}
+  FROM hdr
+)
+SELECT h.*, CAST(h.create_time AS DATE) AS create_date, strftime(h.create_time, '%H') AS create_hour,
+       p.name AS province_name, p.area_code AS province_area_code,
+       p.iso_3166_2 AS province_3166_2_code, p.iso_code AS province_iso_code,
+       {_age('u.birthday', 'CAST(h.create_time AS DATE)')} AS user_age, u.gender AS user_gender
+FROM h
+LEFT JOIN base_province p ON p.id = h.province_id
+LEFT JOIN users u ON u.id = h.user_id
+"""

@@ -323,3 +323,30 @@ FROM views v JOIN in_window w USING (mid, sess_no)
 WHERE v.next_is_entry = false AND v.page_id IS NOT NULL AND v.next_page IS NOT NULL
 GROUP BY 1, 2
 """
+
+DAILY_KPIS_SQL = _with_users(FIRST_ENTRIES_CTE) + f"""
+, wide AS ({{wide}}),
+traffic AS (
+  SELECT {_DT} AS dt, count(*) AS pv, count(DISTINCT mid) AS uv FROM pages
+  WHERE ts IS NOT NULL GROUP BY 1
+), dau AS (SELECT dt, count(*) AS dau FROM first_entries GROUP BY dt),
+sales AS (
+  SELECT create_date AS dt, count(DISTINCT order_id) AS orders,
+         sum(split_total_amount) AS order_amount, count(DISTINCT user_id) AS buyers
+  FROM wide GROUP BY 1
+), days AS (SELECT dt FROM traffic UNION SELECT dt FROM sales)
+SELECT d.dt, coalesce(t.pv, 0) AS pv, coalesce(t.uv, 0) AS uv, coalesce(a.dau, 0) AS dau,
+       coalesce(s.orders, 0) AS orders,
+       CAST(coalesce(s.order_amount, 0) AS DECIMAL(26,2)) AS order_amount,
+       coalesce(s.buyers, 0) AS buyers
+FROM days d LEFT JOIN traffic t USING (dt) LEFT JOIN dau a USING (dt) LEFT JOIN sales s USING (dt)
+"""
+
+
+def _daily_kpis_sql() -> str:
+    from emporia.plans.cdcsql import ORDER_WIDE_BUILD_SQL
+
+    return DAILY_KPIS_SQL.replace("{wide}", ORDER_WIDE_BUILD_SQL)
+
+
+DAILY_KPIS_SQL = _daily_kpis_sql()

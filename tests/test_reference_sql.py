@@ -49,6 +49,16 @@ CASES = [
     (searchjobs.item_token_index, searchsql.ITEM_TOKEN_INDEX_SQL),
     (reportjobs.report_order_total, searchsql.REPORT_ORDER_TOTAL_SQL),
     (reportjobs.report_orders_by_area, searchsql.REPORT_ORDERS_BY_AREA_SQL),
+    (searchjobs.item_stats_by_field, searchsql.ITEM_STATS_BY_FIELD_SQL),
+    (searchjobs.item_detail_page, searchsql.ITEM_DETAIL_PAGE_SQL),
+    (reportjobs.report_category_share, searchsql.REPORT_CATEGORY_SHARE_SQL),
+    (reportjobs.report_top_products, searchsql.REPORT_TOP_PRODUCTS_SQL),
+    (reportjobs.report_top_brands, searchsql.REPORT_TOP_BRANDS_SQL),
+    (reportjobs.report_paying_users, searchsql.REPORT_PAYING_USERS_SQL),
+    (reportjobs.report_user_total, searchsql.REPORT_USER_TOTAL_SQL),
+    (cdcjobs.cdc_route, cdcsql.CDC_ROUTE_SQL),
+    (cdcjobs.order_enriched, cdcsql.ORDER_ENRICHED_SQL),
+    (reportjobs.daily_kpis, logsql.DAILY_KPIS_SQL),
 ]
 
 
