@@ -350,3 +350,10 @@ def _daily_kpis_sql() -> str:
 
 
 DAILY_KPIS_SQL = _daily_kpis_sql()
+
+DAU_REENRICH_SQL = "SELECT dt, mid, user_gender, user_age, province_name, province_iso_code, " \
+    "province_3166_2, province_area_code FROM (" + DAU_BUILD_SQL + ")"
+
+STREAM_DAU_BY_HOUR_SQL = FIRST_ENTRIES_CTE + """
+SELECT dt, hr, count(*) AS devices FROM first_entries GROUP BY dt, hr
+"""

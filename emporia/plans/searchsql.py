@@ -176,3 +176,11 @@ SELECT (SELECT count(*) FROM reg WHERE reg_date <= DATE '2025-03-30') AS user_to
                     THEN CAST(sum(split_total_amount) AS DOUBLE) / count(DISTINCT user_id) END
         FROM win) AS pct
 """
+
+SINK_UPSERT_REPLAY_SQL = WIDE_CTE + """
+SELECT create_date, detail_id, 1 AS copies FROM wide WHERE create_date = DATE '2025-03-15'
+"""
+
+SINK_APPEND_SQL = WIDE_CTE + """
+SELECT create_date, detail_id, 2 AS copies FROM wide WHERE create_date = DATE '2025-03-15'
+"""

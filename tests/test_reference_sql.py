@@ -9,6 +9,7 @@ import pytest
 from compare import diff
 from emporia.plans import (
     cdcjobs, cdcsql, daujobs, logjobs, logsql, qualityjobs, reportjobs, searchjobs, searchsql,
+    sinkjobs,
 )
 
 CASES = [
@@ -59,6 +60,9 @@ CASES = [
     (cdcjobs.cdc_route, cdcsql.CDC_ROUTE_SQL),
     (cdcjobs.order_enriched, cdcsql.ORDER_ENRICHED_SQL),
     (reportjobs.daily_kpis, logsql.DAILY_KPIS_SQL),
+    (daujobs.dau_reenrich, logsql.DAU_REENRICH_SQL),
+    (sinkjobs.sink_upsert_replay, searchsql.SINK_UPSERT_REPLAY_SQL),
+    (sinkjobs.sink_append, searchsql.SINK_APPEND_SQL),
 ]
 
 
