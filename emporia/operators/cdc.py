@@ -79,21 +79,24 @@ def route_predicate(routes: DataFrame, kind: str) -> Column:
     """
     rows = (
         routes.where(F.col("kind") == kind)
-        .groupBy("table_name")
-        .agg(
-            F.max(F.col("added_at").isNull().cast("int")).alias("always"),
-            F.min("added_at").alias("since"),
-        )
+        .select("table_name", "added_at")
         .limit(MAX_ROUTES + 1)
         .collect()
     )
     if len(rows) > MAX_ROUTES:
-        raise ValueError(f"routing configuration lists more than {MAX_ROUTES} tables")
-    pred = F.lit(False)
+        raise ValueError(f"routing configuration lists more than {MAX_ROUTES} routes")
+    since: dict[str, object] = {}
     for row in rows:
-        term = F.col("table_name") == F.lit(row["table_name"])
-        if not row["always"]:
-            term = term & (F.col("arrived_at") >= F.lit(row["since"]))
+        name, added = row["table_name"], row["added_at"]
+        if name not in since:
+            since[name] = added
+        elif since[name] is not None and (added is None or added < since[name]):
+            since[name] = added
+    pred = F.lit(False)
+    for name, added in since.items():
+        term = F.col("table_name") == F.lit(name)
+        if added is not None:
+            term = term & (F.col("arrived_at") >= F.lit(added))
         pred = pred | term
     return pred
 

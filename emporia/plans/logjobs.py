@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emporia.operators import logs, sessions
 from emporia.plans import inputs
 from emporia.session import work_dir
-from emporia.sources import sinks
+from emporia.sources import sinks, tables
 
 
 def log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +57,27 @@ def sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_split(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Split one input of behaviour records into six output tables under ``out_dir``.
 
-    Each output is one job that scans and decodes the input itself, projecting
-    only its own columns before its re-delivery shuffle.  Caching the decoded
-    input for all six instead costs more than it saves (the variant rows are
-    large, and at scale they would not fit in executor memory), and a job that
-    loses an executor simply recomputes the lost splits.  Each output is
+    Each output is one job that decodes the input itself, projecting only its
+    own columns before its re-delivery shuffle.  Caching decoded variants for
+    all six costs more than decoding again; a small input (fewer splits than
+    cores) keeps its raw text instead, a large one is scanned per output.  A
+    job that loses an executor recomputes the lost splits from the input.  Each output is
     replaced as a whole, so rerunning the same input gives the same tables.
     Returns output name -> table path.
     """
-    decoded = logs.decode(raw)
-    paths = {}
-    for name, df in logs.split(decoded).items():
-        paths[name] = f"{out_dir}/{name}"
-        sinks.overwrite(df, paths[name])
-    return paths
+    src, kept = tables.spread_for_reuse(raw)
+    try:
+        decoded = logs.decode(src)
+        outputs = logs.split(decoded)
+        paths = {name: f"{out_dir}/{name}" for name in outputs}
+        sinks.write_all({
+            name: (lambda df=df, path=paths[name]: sinks.overwrite(df, path))
+            for name, df in outputs.items()
+        })
+        return paths
+    finally:
+        if kept:
+            src.unpersist()
 
 
 def output_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -88,7 +95,6 @@ def output_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six outputs of the behaviour log and report the rows each holds."""
-    from emporia.sources import tables
-
-    paths = run_log_split(spark, tables.app_log(spark, data_dir), work_dir(spark, "log_split"))
+    paths = run_log_split(spark, tables.read_table(spark, data_dir, "app_log"),
+                          work_dir(spark, "log_split"))
     return output_counts(spark, paths)

@@ -13,6 +13,8 @@ one sub-folder per topic, and stand in for a message broker in tests.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -96,6 +98,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def write_all(writes: dict[str, Callable[[], None]], max_parallel: int = 8) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    The scheduler interleaves their tasks, so the fixed cost of each small job
+    overlaps the others instead of adding up.  The first failure is raised
+    after every write has finished or failed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+        futures = [pool.submit(fn) for fn in writes.values()]
+    for fut in futures:
+        fut.result()
+
+
 def to_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:
     """Serialise rows to topic messages: JSON ``value`` (nulls omitted), optional ``key``."""
     value = F.to_json(F.struct(*[F.col(c) for c in df.columns]))

@@ -52,6 +52,21 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def spread_for_reuse(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Spread a few-split input and keep it for several jobs; (frame, kept).
+
+    An input with fewer splits than cores holds at most one split (by default
+    128 MB) per core, so keeping its raw text (memory, then local disk) is
+    bounded; a larger input is returned as it is and each job scans it.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        from pyspark import StorageLevel
+
+        return df.repartition(want).persist(StorageLevel.MEMORY_AND_DISK), True
+    return df, False
+
+
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "app_log"))
 

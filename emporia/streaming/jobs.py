@@ -136,8 +136,10 @@ def log_split_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         raw = tables.spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded = logs.decode(raw)
-            for name, df in logs.split(decoded).items():
-                write_batch_partition(df, f"{out_dir}/{name}", batch_id)
+            sinks.write_all({
+                name: (lambda df=df, name=name: write_batch_partition(df, f"{out_dir}/{name}", batch_id))
+                for name, df in logs.split(decoded).items()
+            })
         finally:
             raw.unpersist()
 
@@ -180,10 +182,14 @@ def cdc_route_batch(out_dir: str, routes_fn: Callable[[], DataFrame]) -> Callabl
         try:
             decoded = cdc.decode(raw)
             changes = cdc.row_changes(decoded)
-            write_batch_partition(cdc.fact_rows(changes, routes), f"{out_dir}/facts", batch_id)
+            facts = cdc.fact_rows(changes, routes)
             dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
-            cdcjobs.dim_store(f"{out_dir}/dims").write_batch(cdcjobs.store_rows(dims), batch_id)
-            write_batch_partition(cdc.rejects(decoded), f"{out_dir}/rejects", batch_id)
+            store = cdcjobs.dim_store(f"{out_dir}/dims")
+            sinks.write_all({
+                "facts": lambda: write_batch_partition(facts, f"{out_dir}/facts", batch_id),
+                "dims": lambda: store.write_batch(cdcjobs.store_rows(dims), batch_id),
+                "rejects": lambda: write_batch_partition(cdc.rejects(decoded), f"{out_dir}/rejects", batch_id),
+            })
         finally:
             raw.unpersist()
 
