@@ -79,15 +79,13 @@ def dau_table(entries: DataFrame, provinces: DataFrame, users: DataFrame) -> Dat
 
 
 def total_for_day(first: DataFrame, td) -> DataFrame:
-    """One row (dt, total) for day ``td``; zero when the day has no rows."""
-    spark = first.sparkSession
-    day = spark.range(1).select(F.lit(td).cast("date").alias("dt"))
-    counts = first.where(F.col("dt") == F.lit(td).cast("date")).groupBy("dt").agg(
-        F.count("*").alias("total")
-    )
-    return day.join(counts, "dt", "left").select(
-        "dt", F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total")
-    )
+    """One row (dt, total) for day ``td``; zero when the day has no rows.
+
+    A global count always yields exactly one row, so no zero-filling join is needed.
+    """
+    return first.where(F.col("dt") == F.lit(td).cast("date")).agg(
+        F.count("*").cast("bigint").alias("total")
+    ).select(F.lit(td).cast("date").alias("dt"), "total")
 
 
 def by_hour(first: DataFrame, td) -> DataFrame:

@@ -25,6 +25,9 @@ BATCH_COL = "batch_id"
 class KeyedTable:
     """A Parquet table with a declared key, written batch by batch.
 
+    Every version of a key is stored in the same partition (its date, or its
+    table for dimensions).
+
     ``winner`` orders the stored versions of one key; the first one wins.  For
     example ``[F.col("batch_id").desc()]`` keeps the latest write.
     """
@@ -56,9 +59,15 @@ class KeyedTable:
         return spark.read.schema(self.schema).parquet(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """One row per key: the winning version, without the batch id."""
+        """One row per key: the winning version, without the batch id.
+
+        A key lives in one date partition, so versions are ranked within
+        (partition, key).  A filter on the partition column therefore passes
+        the ranking and prunes the scan to the dates asked for.
+        """
         rows = self.stored(spark)
-        w = Window.partitionBy(*self.keys).orderBy(*self.winner)
+        by = [self.partition_col] + [k for k in self.keys if k != self.partition_col]
+        w = Window.partitionBy(*by).orderBy(*self.winner)
         cols = [c for c in rows.columns if c != BATCH_COL]
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
 
