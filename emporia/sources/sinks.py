@@ -53,10 +53,15 @@ class KeyedTable:
         )
 
     def stored(self, spark: SparkSession) -> DataFrame:
-        """Every stored version, batch id included."""
-        if self.schema is None:
-            return spark.read.parquet(self.path)
-        return spark.read.schema(self.schema).parquet(self.path)
+        """Every stored version, batch id included; empty when nothing was written yet."""
+        try:
+            if self.schema is None:
+                return spark.read.parquet(self.path)
+            return spark.read.schema(self.schema).parquet(self.path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) or self.schema is None:
+                raise
+            return spark.createDataFrame([], self.schema)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per key: the winning version, without the batch id.
