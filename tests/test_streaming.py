@@ -77,3 +77,30 @@ def test_hourly_counts_follow_moved_devices(spark, sf0001, scratch):
     want = inputs.first_entries(spark, sf0001, payload=[]).groupBy("dt", "hr").agg(
         F.count("*").cast("bigint").alias("devices"))
     assert _bag(got) == _bag(want)
+
+
+def test_order_stream_rows_are_batch_rows_and_backfill_completes(spark, sf0001, scratch):
+    raw = tables.read_table(spark, sf0001, "db_changes")
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    _write_chunks(raw, src, 3, "arrived_at")
+
+    def provinces():
+        return tables.base_province(spark, sf0001)
+
+    def users():
+        return inputs.users(spark, sf0001)
+
+    joined = jobs.order_join_stream(_stream(spark, src))
+    q = jobs.start(joined, jobs.order_wide_batch(out, provinces, users), ck, available_now=True)
+    q.awaitTermination()
+    from emporia.operators import orders
+    from emporia.plans import cdcjobs
+
+    table = cdcjobs.wide_table(f"{out}/wide")
+    streamed = _bag(table.current(spark).select(*orders.WIDE_COLUMNS))
+    batch = _bag(inputs.order_wide(spark, sf0001).select(*orders.WIDE_COLUMNS))
+    assert streamed and not (streamed - batch)
+    have = table.current(spark).select("detail_id")
+    missing = inputs.order_wide(spark, sf0001).join(have, "detail_id", "left_anti")
+    table.write_batch(missing, 10_000)
+    assert _bag(table.current(spark).select(*orders.WIDE_COLUMNS)) == batch
