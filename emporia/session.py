@@ -47,7 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         warehouse = warehouse[len("file:"):]
     root = os.path.join(warehouse, "_emporia_checkpoints")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
