@@ -37,6 +37,17 @@ def current_dimensions(store: sinks.KeyedTable, spark: SparkSession,
     return cur.select("table_name", "id", "op", "data")
 
 
+def store_users(store: sinks.KeyedTable, spark: SparkSession) -> DataFrame:
+    """Typed user rows (id, gender, birthday, create_time) from the dimension store.
+
+    The store is partitioned by table, so only the user partition is read.
+    """
+    from emporia.operators.enrich import users_from_snapshot
+
+    cur = current_dimensions(store, spark).where(F.col("table_name") == "user_info")
+    return users_from_snapshot(cur.withColumn("data", F.try_parse_json(F.col("data"))))
+
+
 def route_changes(spark: SparkSession, raw: DataFrame, routes: DataFrame, out_dir: str,
                   batch_id: int = 0) -> DataFrame:
     """Route one input of change records.

@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporia.functions.timefmt import utc_date_from_ms
 from emporia.operators import cdc, dau, logs, orders
-from emporia.operators.enrich import users_from_snapshot
 from emporia.plans import cdcjobs
 from emporia.session import work_dir
 from emporia.sources import sinks, tables
@@ -238,14 +237,24 @@ def dau_late_batch(out_dir: str, provinces_fn, users_fn) -> Callable[[DataFrame,
     return run
 
 
-def _dims(spark: SparkSession, data_dir: str):
+def _dims(spark: SparkSession, data_dir: str, root: str):
+    """Dimension readers for a job: provinces, and users from a routed dimension store.
+
+    The change log is routed into a keyed dimension store first, as the
+    routing job keeps it; every micro-batch then reads the current users from
+    that store (only its user partition), so enrichment costs a dimension
+    read per batch, not a pass over the change log.
+    """
+    store_root = f"{root}/dimensions"
+    cdcjobs.route_changes(spark, tables.read_table(spark, data_dir, "db_changes"),
+                          tables.cdc_routes(spark, data_dir), store_root)
+    store = cdcjobs.dim_store(f"{store_root}/dims")
+
     def provinces():
         return tables.base_province(spark, data_dir)
 
     def users():
-        snap = cdc.dim_snapshot(cdc.row_changes(cdc.decode(tables.db_changes(spark, data_dir))),
-                                tables.cdc_routes(spark, data_dir))
-        return users_from_snapshot(snap)
+        return cdcjobs.store_users(store, spark)
 
     return provinces, users
 
@@ -253,7 +262,7 @@ def _dims(spark: SparkSession, data_dir: str):
 def stream_dau_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the daily-active table from the log stream, late entries of any age accepted."""
     root = work_dir(spark, "stream_dau_late")
-    provinces, users = _dims(spark, data_dir)
+    provinces, users = _dims(spark, data_dir, root)
     q = start(topic_stream(spark, data_dir, "app_log.parquet"),
               dau_late_batch(f"{root}/out", provinces, users), f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
@@ -377,7 +386,7 @@ def order_wide_batch(out_dir: str, provinces_fn, users_fn,
 def stream_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join headers and lines as streams within 24 hours and upsert enriched wide rows."""
     root = work_dir(spark, "stream_order_wide")
-    provinces, users = _dims(spark, data_dir)
+    provinces, users = _dims(spark, data_dir, root)
     q = start(order_join_stream(topic_stream(spark, data_dir, "db_changes.parquet")),
               order_wide_batch(f"{root}/out", provinces, users), f"{root}/checkpoint",
               available_now=True)
