@@ -48,6 +48,16 @@ def store_users(store: sinks.KeyedTable, spark: SparkSession) -> DataFrame:
     return users_from_snapshot(cur.withColumn("data", F.try_parse_json(F.col("data"))))
 
 
+def build_dim_store(spark: SparkSession, raw: DataFrame, routes: DataFrame, path: str,
+                    batch_id: int = 0) -> sinks.KeyedTable:
+    """Upsert the dimension-routed changes of ``raw`` into the keyed store at ``path``."""
+    changes = cdc.row_changes(cdc.decode(raw))
+    dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
+    store = dim_store(path)
+    store.write_batch(store_rows(dims), batch_id)
+    return store
+
+
 def route_changes(spark: SparkSession, raw: DataFrame, routes: DataFrame, out_dir: str,
                   batch_id: int = 0) -> DataFrame:
     """Route one input of change records.

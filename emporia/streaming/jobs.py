@@ -245,10 +245,8 @@ def _dims(spark: SparkSession, data_dir: str, root: str):
     that store (only its user partition), so enrichment costs a dimension
     read per batch, not a pass over the change log.
     """
-    store_root = f"{root}/dimensions"
-    cdcjobs.route_changes(spark, tables.read_table(spark, data_dir, "db_changes"),
-                          tables.cdc_routes(spark, data_dir), store_root)
-    store = cdcjobs.dim_store(f"{store_root}/dims")
+    store = cdcjobs.build_dim_store(spark, tables.db_changes(spark, data_dir),
+                                    tables.cdc_routes(spark, data_dir), f"{root}/dimensions")
 
     def provinces():
         return tables.base_province(spark, data_dir)
