@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 
 from emporia.llm.texts import per_worker, slices
 
-WORD = re.compile(r"\w+")
+#: White space and punctuation outside ASCII, in UTF-8: Latin-1 signs, general and ideographic punctuation.
+WIDE_SIGNS = re.compile(rb"\xc2[\x80-\xbf]|\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xe3\x80[\x80-\xbf]")
+SIGNS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 SHINGLE_WORDS, OVERLAP = 5, 0.8
 #: Share of an item's own BM25 score that a passage must reach.
 LEAST_SCORE = 0.5
@@ -46,22 +48,23 @@ ITEMS_PER_INDEX = 10_000
 HITS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 
-def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+def words_of(text: str) -> list[bytes]:
+    """Lower-case words in UTF-8, split at white space and punctuation."""
+    return WIDE_SIGNS.sub(b" ", text.lower().encode()).translate(SIGNS).split()
 
 
-def question_and_answer(text: str) -> tuple[list[str], list[str]]:
+def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """The words of both parts of an item."""
     marked = re.split(r"\banswer\s*:", text, maxsplit=1, flags=re.I)
     if len(marked) == 2 and words_of(marked[0]) and words_of(marked[1]):
         return words_of(marked[0]), words_of(marked[1])
-    sentences = [s for s in re.split(r"(?<=[.!?])\s+", text) if WORD.search(s)]
+    sentences = [s for s in re.split(r"(?<=[.!?])\s+", text) if words_of(s)]
     if len(sentences) < 2:
         return words_of(text), words_of(text)
     return words_of(" ".join(sentences[:-1])), words_of(sentences[-1])
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
+def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     """Five-word shingles; fewer words are one shingle."""
     width = min(SHINGLE_WORDS, len(words))
     return set(zip(*(words[k:] for k in range(width)))) if width else set()
@@ -198,10 +201,10 @@ class PassageSearcher:
 class shingles_by_width(dict):
     """Shingles of a text by their number of words, made when first asked for."""
 
-    def __init__(self, words: list[str]):
+    def __init__(self, words: list[bytes]):
         self.words = words
 
-    def __missing__(self, width: int) -> set[tuple[str, ...]]:
+    def __missing__(self, width: int) -> set[tuple[bytes, ...]]:
         self[width] = set(zip(*(self.words[k:] for k in range(width))))
         return self[width]
 
