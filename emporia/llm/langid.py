@@ -4,7 +4,7 @@ Every language has a probability for each piece of a fixed public vocabulary.  A
 word's probability in a language is the sum over all ways to cut it into pieces,
 found by the forward algorithm; a text's is the product over its words.  The piece
 probabilities come from expectation steps of the same lattice: the posterior
-number of times each piece is used, over all labelled texts.
+number of times each piece is used, over a bounded sample of labelled texts.
 
 Tasks sum these expectations before the shuffle, so it carries at most
 languages x vocabulary rows each, whatever the size of the corpus; the model has
@@ -38,6 +38,8 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Longer words are scored in parts of this many characters.
 WORD_CHARS = 24
 PIECE_CHARS = 8
+#: Labelled texts that the model is fitted to at most.
+TRAINING_TEXTS = 20_000
 #: Probability, before normalisation, of a piece that a language never used.
 SMOOTHING = 0.1
 
@@ -133,12 +135,15 @@ class LanguageModel:
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
-def train(labelled: DataFrame, vocabulary: str, steps: int = 1) -> LanguageModel:
-    """Fit a model to all rows of ``labelled`` (text, lang) whose two columns are filled.
+def train(labelled: DataFrame, vocabulary: str, steps: int = 2, texts: int = TRAINING_TEXTS) -> LanguageModel:
+    """Fit a model to ``labelled`` (doc_id, text, lang), to rows whose text and lang are filled.
 
-    Each of the ``steps`` reads the texts once.  The first starts from equal pieces.
+    At most ``texts`` of them are read, chosen by a hash of doc_id.  Each of the ``steps``
+    reads them once; the first starts from equal pieces.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
+    rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    sample = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts).distinct()
+    rows = rows.join(F.broadcast(sample), "doc_id").select("text", "lang")
     model = None
     for _ in range(steps):
         model = _step(rows, vocabulary, model)

@@ -43,13 +43,13 @@ class Memo:
         known = self.known
         if len(known) > self.entries:
             known.clear()
-        missing = [w for w in set(words) if w not in known]
-        if missing:
-            known.update(zip(missing, self.compute(missing), strict=True))
-        found = list(map(known.__getitem__, words))
-        for word in missing:
-            if len(word) > LONG_WORD:
-                del known[word]
+        found = list(map(known.get, words))
+        if None in found:
+            missing = list({word for word, value in zip(words, found) if value is None})
+            new = dict(zip(missing, self.compute(missing), strict=True))
+            found = [new[word] if value is None else value for word, value in zip(words, found)]
+            known.update(new if len(max(missing, key=len)) <= LONG_WORD else
+                         {word: value for word, value in new.items() if len(word) <= LONG_WORD})
         return found
 
 

@@ -160,9 +160,11 @@ def captures(records: DataFrame) -> DataFrame:
         of(is_response, "warc_type").alias("record_type"), of(is_response, "target_uri").alias("target_uri"),
         of(is_response, "payload_digest").alias("payload_digest"), of(is_response, "payload_bytes").alias("payload_bytes"),
         of(is_response, "refers_to").alias("original"), of(is_response, "content").alias("payload"))
+    # A response looks itself up, so that rows without an original don't share one key.
     originals = joined.where("record_type = 'response'").select(
-        F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"))
-    return joined.join(originals, "original", "left").select(
+        F.col("capture_id").alias("original"), F.col("page_id").alias("original_page"))
+    joined = joined.withColumn("original", F.coalesce("original", "capture_id")).join(originals, "original", "left")
+    return joined.withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("original_page"))).select(
         "page_id", F.struct(F.col("request_id").alias("record_id"), F.col("request_content").alias("content")).alias("request"),
         F.struct(F.col("capture_id").alias("record_id"), "record_type", "target_uri", "payload_digest", "payload_bytes",
                  "payload", "refers_to").alias("response"),
