@@ -6,7 +6,8 @@ alone, so it is computed once for every distinct pre-token of the corpus:
 
 1. Blocks of documents become one row each: the block's distinct pre-tokens and,
    per document, the sparse frequencies that point into that list.  The rows are
-   written to the shared folder.
+   written to the shared folder.  Pre-tokens that the vocabulary holds whole are one
+   piece each; they are only summed.
 2. (pre-token, block, position) rows are partitioned by pre-token.  A block names a
    pre-token once, so the commonest one has no more rows than there are blocks.
    Each partition counts the pieces of every distinct pre-token it holds.
@@ -36,7 +37,25 @@ PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 BLOCK_CHARS = 24_000_000
 BLOCK_SCHEMA = ("block string, doc_ids array<bigint>, n_bytes array<bigint>, pre_tokens array<string>, "
-                "doc_ends binary, positions binary, frequencies binary")
+                "whole array<bigint>, doc_ends binary, positions binary, frequencies binary")
+
+
+@lru_cache(maxsize=4)
+def whole_pieces(tokenizer_path: str) -> frozenset[str]:
+    """The pre-tokens that are a single piece, from the vocabulary alone."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    words = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
+    encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    return frozenset(word for word, found in zip(words, encoded, strict=True) if len(found) == 1)
+
+
+def _planes(numbers: list[np.ndarray]) -> bytes:
+    """Numbers by byte, the lowest of all first, which compresses far better."""
+    return np.concatenate(numbers).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def frequency_blocks(docs: DataFrame, tokenizer_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -46,27 +65,30 @@ def frequency_blocks(docs: DataFrame, tokenizer_path: str, block_chars: int = BL
         load_tokenizer(tokenizer_path)
         special = special_pattern(tokenizer_path)
         place: dict[str, int] = {}
-        names, sizes, ends, positions, frequencies, chars = [], [], [], [], [], 0
+        single = whole_pieces(tokenizer_path)
+        names, sizes, whole, ends, positions, frequencies, chars = [], [], [], [], [], [], 0
 
         def block() -> pa.RecordBatch:
             row = {"block": uuid.uuid4().hex, "doc_ids": names, "n_bytes": sizes, "pre_tokens": list(place),
-                   "doc_ends": np.array(ends, "<i8").tobytes(), "positions": b"".join(positions),
-                   "frequencies": b"".join(frequencies)}
+                   "whole": whole, "doc_ends": np.array(ends, "<i8").tobytes(), "positions": _planes(positions),
+                   "frequencies": _planes(frequencies)}
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_ARROW)
 
         total = 0
         for batch in batches:
             for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                text, found = value.as_py() or "", Counter()
+                text, found, n_whole = value.as_py() or "", Counter(), 0
                 for segment in segments(text, tokenizer_path):
                     if special and special.fullmatch(segment):
-                        found[segment] += 1
+                        n_whole += 1
                     else:
                         for part in slices(segment):
                             found.update(PRE_TOKEN.findall(part))
-                positions.append(np.array([place.setdefault(w, len(place)) for w in found], "<u4").tobytes())
-                frequencies.append(np.array(list(found.values()), "<u4").tobytes())
-                total += len(found)
+                rest = {word: times for word, times in found.items() if word not in single}
+                whole.append(n_whole + found.total() - sum(rest.values()))
+                positions.append(np.array([place.setdefault(w, len(place)) for w in rest], np.uint32))
+                frequencies.append(np.array(list(rest.values()), np.uint32))
+                total += len(rest)
                 names.append(doc_id)
                 sizes.append(len(text.encode()))
                 ends.append(total)
@@ -74,7 +96,7 @@ def frequency_blocks(docs: DataFrame, tokenizer_path: str, block_chars: int = BL
                 if chars >= block_chars:
                     yield block()
                     place = {}
-                    names, sizes, ends, positions, frequencies, chars, total = [], [], [], [], [], 0, 0
+                    names, sizes, whole, ends, positions, frequencies, chars, total = [], [], [], [], [], [], 0, 0
         if names:
             yield block()
 
@@ -83,7 +105,7 @@ def frequency_blocks(docs: DataFrame, tokenizer_path: str, block_chars: int = BL
 
 _BLOCK_ARROW = pa.schema([
     ("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
-    ("pre_tokens", pa.list_(pa.string())), ("doc_ends", pa.binary()), ("positions", pa.binary()),
+    ("pre_tokens", pa.list_(pa.string())), ("whole", pa.list_(pa.int64())), ("doc_ends", pa.binary()), ("positions", pa.binary()),
     ("frequencies", pa.binary())])
 
 
@@ -115,11 +137,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, block_chars: int = BLOCK_
                 found = np.asarray(row["found"].values, np.int64)
                 pieces_at = np.zeros(len(found), np.int64)
                 pieces_at[found >> 32] = found & 0xFFFFFFFF
-                amounts = (pieces_at[np.frombuffer(row["positions"].as_py(), "<u4")]
-                           * np.frombuffer(row["frequencies"].as_py(), "<u4"))
+                amounts = pieces_at[_from_planes(row["positions"].as_py())] * _from_planes(row["frequencies"].as_py())
                 running = np.concatenate([[0], np.cumsum(amounts)])
                 ends = np.frombuffer(row["doc_ends"].as_py(), "<i8")
-                n_tokens = np.diff(running[ends], prepend=0)
+                n_tokens = np.diff(running[ends], prepend=0) + np.asarray(row["whole"].values)
                 yield pa.RecordBatch.from_arrays([row["doc_ids"].values, row["n_bytes"].values, pa.array(n_tokens)],
                                                  names=["doc_id", "n_bytes", "n_tokens"])
 

@@ -82,7 +82,7 @@ def text_encoder(path: str, dtype: str):
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, dtype).tobytes() for x in found]
 
-    memo = Memo(compute)
+    memo = Memo(compute, entries=1_000_000)
 
     def encode(text: str) -> bytes:
         return b"".join(b"".join(memo.values(UNIT.findall(part)))
