@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # Second array element used to detect text after the first JSON value.
 _SENTINEL_JSON = '"\\u0001"'
 _SENTINEL = "\u0001"
+NUMBER_TYPES = ("int", "bigint", "double", "decimal")
 _STARTS_OBJECT = r"^[ \t\r\n]*\{"
 _ENDS_OBJECT = r"\}[ \t\r\n]*$"
 
@@ -68,9 +69,13 @@ def get(v: Column, path: str, type_: str = "string") -> Column:
     """Field at ``path`` cast to ``type_``; absent, JSON null or unconvertible give null.
 
     Digit strings convert to numbers and numbers to their text, so
-    ``"during_time": "812"`` reads as 812.
+    ``"during_time": "812"`` reads as 812.  Booleans and padded strings are no numbers.
     """
-    return F.try_variant_get(v, path, type_)
+    value = F.try_variant_get(v, path, type_)
+    if type_.split("(")[0] not in NUMBER_TYPES:
+        return value
+    text = F.try_variant_get(v, path, "string")
+    return F.when((text == F.trim(text)) & ~text.isin("true", "false"), value)
 
 
 def get_variant(v: Column, path: str) -> Column:

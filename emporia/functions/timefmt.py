@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 # Layout of date-time texts in the change stream and of plain dates.
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -19,8 +21,9 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 
 def utc_date_from_ms(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond value; null outside the years 1 to 9999."""
+    days = F.floor(ms / F.lit(MS_PER_DAY))
+    return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).try_cast("int"))
 
 
 def utc_hour_from_ms(ms: Column) -> Column:

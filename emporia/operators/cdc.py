@@ -66,44 +66,18 @@ def row_changes(decoded: DataFrame, tables: list[str] | None = None) -> DataFram
     ])
 
 
-MAX_ROUTES = 10_000
-
-
-def route_predicate(routes: DataFrame, kind: str) -> Column:
-    """Filter expression selecting the changes routed as ``kind`` ('fact' or 'dim').
+def routed(changes: DataFrame, routes: DataFrame, kind: str) -> DataFrame:
+    """Changes routed as ``kind`` ('fact' or 'dim'); a table on both lists goes both ways.
 
-    The routing configuration is a short list (one row per routed table), read
-    afresh on each call and turned into a plain predicate, so routing costs no
-    join and no shuffle.  A route applies from its ``added_at`` on (always when
-    null); the earliest applicable route of a table decides.
+    A route applies from its ``added_at`` on, always when that is null, and the
+    earliest route of a table decides.  The configuration is read afresh with
+    every call.  Spark broadcasts it while it is small.
     """
-    rows = (
-        routes.where(F.col("kind") == kind)
-        .select("table_name", "added_at")
-        .limit(MAX_ROUTES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_ROUTES:
-        raise ValueError(f"routing configuration lists more than {MAX_ROUTES} routes")
-    since: dict[str, object] = {}
-    for row in rows:
-        name, added = row["table_name"], row["added_at"]
-        if name not in since:
-            since[name] = added
-        elif since[name] is not None and (added is None or added < since[name]):
-            since[name] = added
-    pred = F.lit(False)
-    for name, added in since.items():
-        term = F.col("table_name") == F.lit(name)
-        if added is not None:
-            term = term & (F.col("arrived_at") >= F.lit(added))
-        pred = pred | term
-    return pred
-
-
-def routed(changes: DataFrame, routes: DataFrame, kind: str) -> DataFrame:
-    """Changes routed as ``kind``; a table on both lists goes both ways."""
-    return changes.where(route_predicate(routes, kind))
+    since = routes.where(F.col("kind") == kind).groupBy(F.col("table_name").alias("_routed")).agg(
+        F.min("added_at").alias("_since"), F.count_if(F.col("added_at").isNull()).alias("_always"))
+    applies = (F.col("table_name") == F.col("_routed")) & (
+        (F.col("_always") > 0) | (F.col("arrived_at") >= F.col("_since")))
+    return changes.join(since, applies, "left_semi")
 
 
 def fact_rows(changes: DataFrame, routes: DataFrame) -> DataFrame:

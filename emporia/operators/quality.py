@@ -21,7 +21,7 @@ LAG_BUCKETS = [("seconds", 60_000), ("minutes", 3_600_000), ("hours", 86_400_000
 def arrival_lag(event_ts: DataFrame) -> DataFrame:
     """(dt, bucket) -> records, max_lag_ms over distinct records with a numeric ts."""
     rows = event_ts.dropDuplicates(RECORD_KEY)
-    lag = (F.unix_micros(F.col("arrived_at")) - F.col("ts") * 1000) / 1000
+    lag = F.unix_micros(F.col("arrived_at")) / 1000 - F.col("ts").cast("double")
     lag = F.floor(lag).cast("bigint")
     bucket = F.when(F.col("lag") < 0, "ahead")
     for name, limit in LAG_BUCKETS:

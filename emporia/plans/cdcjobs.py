@@ -66,23 +66,18 @@ def route_changes(spark: SparkSession, raw: DataFrame, routes: DataFrame, out_di
     keyed store and quarantines malformed records.  Routing is re-read from
     ``routes`` on every call.  Returns the fact rows of this input.
     """
-    src, kept = tables.spread_for_reuse(raw)
-    try:
-        decoded = cdc.decode(src)
-        changes = cdc.row_changes(decoded)
-        facts = cdc.fact_rows(changes, routes)
-        dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
-        store = dim_store(f"{out_dir}/dims")
-        sinks.write_all({
-            "facts": lambda: sinks.write_topic_folder(facts, f"{out_dir}/facts", "topic"),
-            "dims": lambda: store.write_batch(store_rows(dims), batch_id),
-            "rejects": lambda: sinks.overwrite(cdc.rejects(decoded), f"{out_dir}/rejects"),
-        })
-    finally:
-        if kept:
-            src.unpersist()
-    return spark.read.parquet(f"{out_dir}/facts").select("topic", "log_partition", "log_offset",
-                                                         "id", "data")
+    decoded = cdc.decode(raw)
+    changes = cdc.row_changes(decoded)
+    facts = cdc.fact_rows(changes, routes)
+    dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
+    store = dim_store(f"{out_dir}/dims")
+    sinks.write_all({
+        "facts": lambda: sinks.write_topic_folder(facts, f"{out_dir}/facts", "topic"),
+        "dims": lambda: store.write_batch(store_rows(dims), batch_id),
+        "rejects": lambda: sinks.overwrite(cdc.rejects(decoded), f"{out_dir}/rejects"),
+    })
+    return spark.read.schema(facts.schema).parquet(f"{out_dir}/facts").select(
+        "topic", "log_partition", "log_offset", "id", "data")
 
 
 def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def page_rows(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFr
 
 
 def session_entries(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    return logs.session_entries(page_rows(spark, data_dir, dedupe=dedupe))
+    """Views that open a session; the others are left out before copies are dropped."""
+    entries = logs.session_entries(page_rows(spark, data_dir, dedupe=False))
+    return entries.dropDuplicates(logs.RECORD_KEY) if dedupe else entries
 
 
 def first_entries(spark: SparkSession, data_dir: str, payload=None) -> DataFrame:

@@ -59,25 +59,17 @@ def run_log_split(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str
 
     Each output is one job that decodes the input itself, projecting only its
     own columns before its re-delivery shuffle.  Caching decoded variants for
-    all six costs more than decoding again; a small input (fewer splits than
-    cores) keeps its raw text instead, a large one is scanned per output.  A
-    job that loses an executor recomputes the lost splits from the input.  Each output is
+    all six costs more than decoding again.  A job that loses an executor recomputes the lost splits from the input.  Each output is
     replaced as a whole, so rerunning the same input gives the same tables.
     Returns output name -> table path.
     """
-    src, kept = tables.spread_for_reuse(raw)
-    try:
-        decoded = logs.decode(src)
-        outputs = logs.split(decoded)
-        paths = {name: f"{out_dir}/{name}" for name in outputs}
-        sinks.write_all({
-            name: (lambda df=df, path=paths[name]: sinks.overwrite(df, path))
-            for name, df in outputs.items()
-        })
-        return paths
-    finally:
-        if kept:
-            src.unpersist()
+    outputs = logs.split(logs.decode(raw))
+    paths = {name: f"{out_dir}/{name}" for name in outputs}
+    sinks.write_all({
+        name: (lambda df=df, path=paths[name]: sinks.overwrite(df, path))
+        for name, df in outputs.items()
+    })
+    return paths
 
 
 def output_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.timefmt import report_window, utc_date_from_ms
-from emporia.operators import reports, sessions
+from emporia.operators import logs, reports, sessions
 from emporia.plans import inputs
 
 DEFAULT_AS_OF = dt.date(2025, 3, 31)
@@ -21,7 +21,9 @@ DEFAULT_AS_OF = dt.date(2025, 3, 31)
 
 def _pages(spark, data_dir, as_of, days):
     start, end, n = report_window(as_of, days)
-    return reports.pages_in_window(inputs.page_rows(spark, data_dir), start, end), start, end, n
+    # Copies are dropped after the window is cut, so that only its rows are shuffled.
+    pages = reports.pages_in_window(inputs.page_rows(spark, data_dir, dedupe=False), start, end)
+    return pages.dropDuplicates(logs.RECORD_KEY), start, end, n
 
 
 def _sessions(spark, data_dir, as_of, days):

@@ -55,4 +55,4 @@ def sink_append(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFram
     rows = _day_rows(spark, data_dir, day)
     sinks.append(rows, path, "create_date")
     sinks.append(rows, path, "create_date")
-    return sinks.copies_per_key(spark.read.parquet(path), "create_date", "detail_id")
+    return sinks.copies_per_key(spark.read.schema(rows.schema).parquet(path), "create_date", "detail_id")

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 BATCH_COL = "batch_id"
 
@@ -96,7 +96,7 @@ def append(df: DataFrame, path: str, partition_col: str) -> None:
 
 def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Replace a whole output table; rerunning the same input gives the same table."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_col:
         w = w.partitionBy(partition_col)
     w.parquet(path)
@@ -149,9 +149,3 @@ def kafka_writer(messages: DataFrame, bootstrap_servers: str, topic: str | None
     if topic is not None:
         w = w.option("topic", topic)
     return w
-
-
-TOPIC_ROW_SCHEMA = StructType([
-    StructField("log_partition", IntegerType()),
-    StructField("log_offset", LongType()),
-])

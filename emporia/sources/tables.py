@@ -39,40 +39,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a topic dump stored in very few files over the cluster's cores.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal a topic dump over ``partitions`` tasks; None leaves its splits as they are.
 
-    Decoding JSON is the costly step of every job, and a dump held in one
-    small file would otherwise be decoded by one task.  A large input already
-    has many splits and is left as it is, so this never adds a shuffle there.
+    Decoding JSON is the costly step of every job.  A dump held in one file is decoded
+    by one task unless the caller, who knows the cluster, asks for more.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return df if partitions is None else df.repartition(partitions)
 
 
-def spread_for_reuse(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Spread a few-split input and keep it for several jobs; (frame, kept).
-
-    An input with fewer splits than cores holds at most one split (by default
-    128 MB) per core, so keeping its raw text (memory, then local disk) is
-    bounded; a larger input is returned as it is and each job scans it.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        from pyspark import StorageLevel
-
-        return df.repartition(want).persist(StorageLevel.MEMORY_AND_DISK), True
-    return df, False
-
-
-def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "app_log"))
+def app_log(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    return spread(read_table(spark, data_dir, "app_log"), partitions)
 
 
-def db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "db_changes"))
+def db_changes(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    return spread(read_table(spark, data_dir, "db_changes"), partitions)
 
 
 def base_province(spark: SparkSession, data_dir: str) -> DataFrame:

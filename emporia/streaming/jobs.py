@@ -132,7 +132,7 @@ def log_split_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         # Keep the raw records (compact text) rather than decoded variants: the
         # source is read once per batch, and decoding again per output is
         # cheaper than caching the decoded rows.
-        raw = tables.spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded = logs.decode(raw)
             sinks.write_all({
@@ -177,7 +177,7 @@ def cdc_route_batch(out_dir: str, routes_fn: Callable[[], DataFrame]) -> Callabl
 
     def run(batch: DataFrame, batch_id: int) -> None:
         routes = routes_fn()
-        raw = tables.spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded = cdc.decode(raw)
             changes = cdc.row_changes(decoded)
@@ -229,7 +229,7 @@ def dau_late_batch(out_dir: str, provinces_fn, users_fn) -> Callable[[DataFrame,
     store = dau_stream_store(f"{out_dir}/dau")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        entries = logs.session_entries(logs.page_rows(logs.decode(tables.spread(batch)), dedupe=False))
+        entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
         first = dau.first_entries(entries)
         rows = dau.enrich(first, provinces_fn(), users_fn()).select(*dau.DAU_COLUMNS, *STORE_EXTRA)
         store.write_batch(rows, batch_id)
@@ -274,7 +274,7 @@ def dau_by_hour_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        entries = logs.session_entries(logs.page_rows(logs.decode(tables.spread(batch)), dedupe=False))
+        entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
         first = dau.first_entries(entries, payload=[]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.write_batch(first.select("dt", "mid", "ts", "page_id", "hr", *STORE_EXTRA), batch_id)
@@ -332,7 +332,7 @@ def stream_dau_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/out").select(
+    return spark.read.schema(deduped.schema).parquet(f"{root}/out").select(
         "dt", "mid", "ts", "page_id", "log_partition", "log_offset"
     )
 
