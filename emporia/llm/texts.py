@@ -34,7 +34,7 @@ def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
 
 
 class Memo:
-    """Values per word, computed in batches and kept up to ``entries`` words."""
+    """Values per word (plain objects, not None or arrays), computed in batches and kept up to ``entries`` words."""
 
     def __init__(self, compute: Callable[[list[str]], list], entries: int = MEMO_ENTRIES):
         self.compute, self.entries, self.known = compute, entries, {}

@@ -127,12 +127,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, BUCKETS + 1))
-        stems = per_worker("stems", lambda: Memo(stem_buckets))
+        stems = per_worker("stems", lambda: Memo(lambda words: [b.tobytes() for b in stem_buckets(words)]))
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
                 for words in words_in(text.as_py()):
                     if words:
-                        own = np.unique(np.concatenate(stems.values(list(set(words)))))
+                        own = np.unique(np.frombuffer(b"".join(stems.values(list(set(words)))), np.int32))
                         total[toxic, own] += 1
                         total[toxic, -1] += len(own)
         used = np.flatnonzero(total.any(0))
