@@ -59,7 +59,7 @@ _KEPT: dict = {}
 def per_worker(key, make: Callable):
     """What ``make`` builds for ``key``, kept for later tasks of the same Python worker."""
     if key not in _KEPT:
-        if len(_KEPT) >= 8:
+        if len(_KEPT) >= 2:  # a finished job's words would only take up memory
             _KEPT.clear()
         _KEPT[key] = make()
     return _KEPT[key]
