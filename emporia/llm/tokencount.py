@@ -35,8 +35,8 @@ from emporia.session import work_dir
 #: The split pattern of byte-level vocabularies with ``use_regex``.
 PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-BLOCK_CHARS = 24_000_000
-BLOCK_SCHEMA = ("block string, doc_ids array<bigint>, n_bytes array<bigint>, pre_tokens array<string>, "
+BLOCK_CHARS = 40_000_000
+BLOCK_SCHEMA = ("block bigint, doc_ids array<bigint>, n_bytes array<bigint>, pre_tokens array<string>, "
                 "whole array<bigint>, doc_ends binary, positions binary, frequencies binary")
 
 
@@ -69,7 +69,7 @@ def frequency_blocks(docs: DataFrame, tokenizer_path: str, block_chars: int = BL
         names, sizes, whole, ends, positions, frequencies, chars = [], [], [], [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            row = {"block": uuid.uuid4().hex, "doc_ids": names, "n_bytes": sizes, "pre_tokens": list(place),
+            row = {"block": uuid.uuid4().int >> 65, "doc_ids": names, "n_bytes": sizes, "pre_tokens": list(place),
                    "whole": whole, "doc_ends": np.array(ends, "<i8").tobytes(), "positions": _planes(positions),
                    "frequencies": _planes(frequencies)}
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_ARROW)
@@ -104,7 +104,7 @@ def frequency_blocks(docs: DataFrame, tokenizer_path: str, block_chars: int = BL
 
 
 _BLOCK_ARROW = pa.schema([
-    ("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
     ("pre_tokens", pa.list_(pa.string())), ("whole", pa.list_(pa.int64())), ("doc_ends", pa.binary()), ("positions", pa.binary()),
     ("frequencies", pa.binary())])
 
@@ -145,7 +145,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, block_chars: int = BLOCK_
                                                  names=["doc_id", "n_bytes", "n_tokens"])
 
     listed = blocks.select("block", F.posexplode("pre_tokens").alias("position", "pre_token"))
-    counted = listed.repartition("pre_token").mapInArrow(pieces, "block string, position int, pieces int")
+    counted = listed.repartition("pre_token").mapInArrow(pieces, "block bigint, position int, pieces int")
     # Position and count share one number, which keeps the gathered list as small as it can be.
     packed = F.shiftleft(F.col("position").cast("bigint"), 32) + F.col("pieces")
     per_block = counted.groupBy("block").agg(F.collect_list(packed).alias("found"))
