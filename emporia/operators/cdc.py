@@ -63,6 +63,7 @@ def row_changes(decoded: DataFrame, tables: list[str] | None = None) -> DataFram
         op.alias("op"),
         get(rec, "$.data.id", "bigint").alias("id"),
         get_variant(rec, "$.data").alias("data"),
+        get(rec, "$.ts", "bigint").alias("ts"),
     ])
 
 
@@ -116,6 +117,42 @@ def dim_snapshot(changes: DataFrame, routes: DataFrame, keep_deleted: bool = Fal
     return snap
 
 
+def dim_history(changes: DataFrame, routes: DataFrame, block: int = 100_000) -> DataFrame:
+    """One row per image of a dimension row with the time it was valid: [valid_from, valid_to).
+
+    A change's time is its envelope ``ts``, else its arrival, and never earlier than that
+    of the row's previous change.  A delete only ends a range.  ``valid_to`` is null for
+    the current image.
+
+    A row may change very often, so its changes are ordered in blocks of ``block``
+    offsets; one summary per block carries the latest time and the next change across.
+    """
+    in_years = F.col("ts").between(-62_135_596_800, 253_402_300_799)  # years 1 to 9999
+    when = F.coalesce(F.timestamp_seconds(F.when(in_years, F.col("ts"))), F.col("arrived_at"))
+    v = routed(changes, routes, "dim").select(
+        "table_name", "id", "op", to_json_text(F.col("data")).alias("data"), *RECORD_KEY, when.alias("at"),
+        F.floor(F.col("log_offset") / F.lit(block)).alias("block"),
+    ).dropDuplicates(RECORD_KEY)
+    row = ["table_name", "id"]
+    in_block = Window.partitionBy(*row, "block").orderBy("log_offset")
+    v = v.withColumn("latest_here", F.max("at").over(in_block)).withColumn(
+        "next_here", F.lead(F.struct("log_offset", "at")).over(in_block))
+    by_row = Window.partitionBy(*row).orderBy("block")
+    carried = v.groupBy(*row, "block").agg(
+        F.max("at").alias("latest"), F.min(F.struct("log_offset", "at")).alias("first"),
+    ).select(
+        *[F.col(c).alias(f"_{c}") for c in [*row, "block"]],
+        F.max("latest").over(by_row.rowsBetween(Window.unboundedPreceding, -1)).alias("latest_before"),
+        F.lead("first").over(by_row).alias("next_block"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*row, "block"]]
+    start, following = F.greatest("latest_here", "latest_before"), F.coalesce("next_here", "next_block")
+    return v.join(carried, same, "left").where(F.col("op") != "D").select(
+        *row, "log_offset", "data", start.alias("valid_from"),
+        F.when(following.isNotNull(), F.greatest(following["at"], start)).alias("valid_to"),
+    )
+
+
 def snapshot_rows(snapshot: DataFrame) -> DataFrame:
     """Snapshot as returned to users: the image serialised as JSON text."""
     return snapshot.select("table_name", "id", "op", to_json_text(F.col("data")).alias("data"))

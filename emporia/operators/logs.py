@@ -104,7 +104,7 @@ def page_rows(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
     return out.dropDuplicates(RECORD_KEY) if dedupe else out
 
 
-def action_rows(decoded: DataFrame) -> DataFrame:
+def action_rows(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per element of ``actions`` on page records, with the action's own ``ts``."""
     rec = F.col("rec")
     exploded = decoded.select(
@@ -112,7 +112,7 @@ def action_rows(decoded: DataFrame) -> DataFrame:
         F.posexplode(F.when(_is_page(), get_array(rec, "$.actions"))).alias("pos", "el"),
     )
     el = F.col("el")
-    return exploded.select(
+    out = exploded.select(
         *RECORD_KEY,
         (F.col("pos") + 1).cast("int").alias("action_pos"),
         *COMMON_COLUMNS, *PAGE_COLUMNS,
@@ -120,10 +120,11 @@ def action_rows(decoded: DataFrame) -> DataFrame:
         get(el, "$.item").alias("action_item"),
         F.coalesce(get(el, "$.item_type"), get(el, "$.item_tyep")).alias("action_item_type"),
         get(el, "$.ts", "bigint").alias("ts"),
-    ).dropDuplicates(RECORD_KEY + ["action_pos"])
+    )
+    return out.dropDuplicates(RECORD_KEY + ["action_pos"]) if dedupe else out
 
 
-def display_rows(decoded: DataFrame) -> DataFrame:
+def display_rows(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per element of ``displays`` on page records, with the record's ``ts``."""
     rec = F.col("rec")
     exploded = decoded.select(
@@ -132,7 +133,7 @@ def display_rows(decoded: DataFrame) -> DataFrame:
         F.posexplode(F.when(_is_page(), get_array(rec, "$.displays"))).alias("pos", "el"),
     )
     el = F.col("el")
-    return exploded.select(
+    out = exploded.select(
         *RECORD_KEY,
         (F.col("pos") + 1).cast("int").alias("display_pos"),
         *COMMON_COLUMNS, *PAGE_COLUMNS,
@@ -142,7 +143,8 @@ def display_rows(decoded: DataFrame) -> DataFrame:
         get(el, "$.order", "bigint").alias("display_order"),
         get(el, "$.pos_id", "bigint").alias("display_pos_id"),
         "ts",
-    ).dropDuplicates(RECORD_KEY + ["display_pos"])
+    )
+    return out.dropDuplicates(RECORD_KEY + ["display_pos"]) if dedupe else out
 
 
 def start_rows(decoded: DataFrame) -> DataFrame:

@@ -32,10 +32,14 @@ HEADER_ADDITIONS = [
     "create_date", "create_hour", "province_name", "province_area_code",
     "province_3166_2_code", "province_iso_code", "user_age", "user_gender",
 ]
+# Order status that marks each milestone.
+MILESTONES = {"paid_at": "1002", "cancelled_at": "1003", "finished_at": "1004", "refunding_at": "1005"}
 LINE_COLUMNS = [
     "id", "order_id", "sku_id", "order_price", "sku_num", "sku_name", "create_time",
     "split_total_amount", "split_activity_amount", "split_coupon_amount",
 ]
+# Log offsets of the images a wide row was made of: the later line, then the later header, is current.
+VERSION_COLUMNS = ["line_offset", "header_offset"]
 WIDE_COLUMNS = [
     "detail_id", "order_id", "sku_id", "order_price", "sku_num", "sku_name",
     "split_total_amount", "split_activity_amount", "split_coupon_amount",
@@ -56,7 +60,7 @@ def _time(name: str):
 
 
 def header_columns(images: DataFrame) -> DataFrame:
-    """The 14 typed header columns of ``order_info`` row images."""
+    """The 14 typed header columns of ``order_info`` row images, and their log offset."""
     d = F.col("data")
     return images.select(
         F.col("id"),
@@ -65,11 +69,12 @@ def header_columns(images: DataFrame) -> DataFrame:
         get(d, "$.user_id", "bigint").alias("user_id"),
         *[_money(c) for c in HEADER_COLUMNS[4:10]],
         *[_time(c) for c in HEADER_COLUMNS[10:]],
+        "log_offset",
     )
 
 
 def line_columns(images: DataFrame) -> DataFrame:
-    """The 10 typed line columns of ``order_detail`` row images."""
+    """The 10 typed line columns of ``order_detail`` row images, and their log offset."""
     d = F.col("data")
     return images.select(
         F.col("id"),
@@ -82,6 +87,7 @@ def line_columns(images: DataFrame) -> DataFrame:
         _money("split_total_amount"),
         _money("split_activity_amount"),
         _money("split_coupon_amount"),
+        "log_offset",
     )
 
 
@@ -100,7 +106,9 @@ def enrich_headers(hdr: DataFrame, provinces: DataFrame, users: DataFrame) -> Da
 
     ``users`` has id, gender and birthday; age is completed years at the
     header's creation date.  Failed lookups leave nulls and keep the header.
+    Further columns of ``hdr`` pass through.
     """
+    further = [c for c in hdr.columns if c not in HEADER_COLUMNS]
     out = hdr.withColumn("create_date", utc_date_of(F.col("create_time"))).withColumn(
         "create_hour", utc_hour_of(F.col("create_time"))
     )
@@ -113,7 +121,7 @@ def enrich_headers(hdr: DataFrame, provinces: DataFrame, users: DataFrame) -> Da
     out = with_user(out, users, "user_id")
     out = out.withColumn("user_age", completed_years(F.col("_birthday"), F.col("create_date")))
     out = out.withColumnRenamed("_gender", "user_gender").drop("_birthday")
-    return out.select(*HEADER_COLUMNS, *HEADER_ADDITIONS)
+    return out.select(*HEADER_COLUMNS, *HEADER_ADDITIONS, *further)
 
 
 def wide(lns: DataFrame, enriched: DataFrame, bound_seconds: int = JOIN_BOUND_SECONDS) -> DataFrame:
@@ -127,8 +135,12 @@ def wide(lns: DataFrame, enriched: DataFrame, bound_seconds: int = JOIN_BOUND_SE
         F.abs(F.unix_seconds(F.col("create_time")) - F.unix_seconds(F.col("h_create_time")))
         <= F.lit(bound_seconds)
     )
-    joined = lns.join(h, cond, "inner")
-    cols = []
+    return wide_columns(lns.join(h, cond, "inner"))
+
+
+def wide_columns(joined: DataFrame) -> DataFrame:
+    """The wide row of each pair of a line and its enriched header (prefixed ``h_``)."""
+    cols = [F.col("log_offset").alias("line_offset"), F.col("h_log_offset").alias("header_offset")]
     for c in WIDE_COLUMNS:
         if c == "detail_id":
             cols.append(F.col("id").alias("detail_id"))
@@ -158,16 +170,41 @@ def match_status(hdr: DataFrame, lns: DataFrame) -> DataFrame:
 
 def status_current(changes: DataFrame) -> DataFrame:
     """Current status of every order from its full change history."""
-    orders = changes.where(F.col("table_name") == "order_info").select(
-        "id", "op", "data", "log_partition", "log_offset"
-    ).dropDuplicates(["log_partition", "log_offset"])
-    counts = orders.groupBy("id").agg(F.count("*").alias("changes"))
-    latest = cdc.latest_per_key(orders, ["id"]).select(
-        F.col("id"),
+    orders = _order_changes(changes).dropDuplicates(cdc.RECORD_KEY)
+    latest = orders.groupBy("id").agg(
+        F.count("*").alias("changes"),
+        F.max(F.struct("log_offset", "order_status", "operate_time", "deleted")).alias("last"),
+    )
+    return latest.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("order_id"), "last.order_status", "last.operate_time", "last.deleted", "changes"
+    )
+
+
+def _order_changes(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("table_name") == "order_info").select(
+        *cdc.RECORD_KEY, "id", (F.col("op") == "D").alias("deleted"),
+        get(F.col("data"), "$.user_id", "bigint").alias("user_id"),
         get(F.col("data"), "$.order_status").alias("order_status"),
-        parse_utc_datetime(get(F.col("data"), "$.operate_time")).alias("operate_time"),
-        (F.col("op") == "D").alias("deleted"),
+        _money("total_amount"), _time("create_time"), _time("operate_time"),
+    )
+
+
+def milestones(changes: DataFrame) -> DataFrame:
+    """When each order was created, paid, cancelled, finished and sent for refund.
+
+    A milestone is the operate time of the first change, deletes aside, that shows its
+    status.  Copies of a change cannot alter a first or last one, so none are dropped.
+    """
+    def first_with(status):
+        reached = ~F.col("deleted") & (F.col("order_status") == status)
+        return F.min(F.when(reached, F.struct("log_offset", "operate_time")))
+
+    per_order = _order_changes(changes).where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(F.struct("log_offset", "user_id", "total_amount", "create_time")).alias("last"),
+        *[first_with(status).alias(name) for name, status in MILESTONES.items()],
     )
-    return latest.join(counts, "id").select(
-        F.col("id").alias("order_id"), "order_status", "operate_time", "deleted", "changes"
+    return per_order.select(
+        F.col("id").alias("order_id"), "last.user_id", "last.total_amount",
+        F.col("last.create_time").alias("created_at"),
+        *[F.col(f"{name}.operate_time").alias(name) for name in MILESTONES],
     )

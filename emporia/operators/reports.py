@@ -59,6 +59,41 @@ def uv_daily_approx(pages: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
+def device_sketches(pages: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable sketch of the distinct devices per day."""
+    dated = pages.where(F.col("mid").isNotNull()).withColumn("dt", utc_date_from_ms(F.col("ts")))
+    return dated.where(F.col("dt").isNotNull()).groupBy("dt").agg(
+        F.hll_sketch_agg("mid", lg_k).alias("devices"))
+
+
+def uv_windows(sketches: DataFrame, lengths: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Estimated distinct devices of the ``days`` up to every stored date, from sketches alone."""
+    days = F.explode(F.array(*[F.lit(n) for n in lengths])).alias("days")
+    reach = sketches.select("dt", "devices", days).withColumn(
+        "end_dt", F.explode(F.sequence("dt", F.date_add("dt", F.col("days") - 1))))
+    ends = sketches.select(F.col("dt").alias("end_dt"))
+    return reach.join(ends, "end_dt", "left_semi").groupBy("end_dt", "days").agg(
+        F.round(F.hll_sketch_estimate(F.hll_union_agg("devices"))).cast("double").alias("uv_estimate"))
+
+
+def hourly_trade(wide: DataFrame, td) -> DataFrame:
+    """Orders, buyers and spend per hour of ``td``, and orders and spend of the day before."""
+    today = F.col("create_date") == F.lit(td).cast("date")
+    before = F.col("create_date") == F.date_sub(F.lit(td).cast("date"), 1)
+    sums = wide.where(today | before).groupBy(F.col("create_hour").alias("hr")).agg(
+        F.count_distinct(F.when(today, F.col("order_id"))).alias("orders"),
+        F.count_distinct(F.when(today, F.col("user_id"))).alias("buyers"),
+        F.sum(F.when(today, F.col("split_total_amount"))).alias("amount"),
+        F.count_distinct(F.when(before, F.col("order_id"))).alias("orders_before"),
+        F.sum(F.when(before, F.col("split_total_amount"))).alias("amount_before"),
+    )
+    hours = wide.sparkSession.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("hr"))
+    kinds = {"orders": "bigint", "buyers": "bigint", "amount": AMOUNT,
+             "orders_before": "bigint", "amount_before": AMOUNT}
+    return hours.join(sums, "hr", "left").select(
+        "hr", *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in kinds.items()]).orderBy("hr")
+
+
 def visit_total(pages: DataFrame) -> DataFrame:
     return pages.agg(
         F.count("*").cast("bigint").alias("pv_count"),
@@ -219,8 +254,8 @@ def daily_kpis(pages_dt: DataFrame, first: DataFrame, wide: DataFrame) -> DataFr
         F.sum("split_total_amount").alias("order_amount"),
         F.count_distinct("user_id").alias("buyers"),
     )
-    days = traffic.select("dt").unionByName(sales.select("dt")).distinct()
-    out = days.join(traffic, "dt", "left").join(dau, "dt", "left").join(sales, "dt", "left")
+    # Daily actives are page views too, so their dates need no row of their own.
+    out = traffic.join(dau, "dt", "left").join(sales, "dt", "full_outer")
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 

@@ -3,15 +3,14 @@
 A line matches a keyword query when the query has at least one token and every
 query token is among the tokens of the line's ``sku_name`` (see
 ``emporia.functions.tokens``).  Single queries filter one day of the table.
-A table of requests is answered at once through the inverted index: each
-distinct (day, token set) query is joined only to the lines holding its
-rarest token, and candidates are verified against the full token set, so no
-request is paired with lines that cannot match.
+A table of requests is answered at once over the distinct item names of each
+day: each distinct (day, token set) query is joined only to the names holding
+its rarest token, and candidates are verified against the full token set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.tokens import matches_all, token_set, tokens
@@ -115,44 +114,46 @@ def token_index(wide: DataFrame) -> DataFrame:
     )
 
 
-def search_batch(requests: DataFrame, wide: DataFrame) -> DataFrame:
-    """Answer a table of requests: total matches, their spend and the page size.
-
-    ``requests`` has search_id, search_date, keyword, page_no, page_size.
-    """
+def _requests(requests: DataFrame) -> DataFrame:
+    """Requests with their ``day`` (null unless exactly yyyy-MM-dd) and token set ``q``."""
     valid_day = F.col("search_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    req = requests.select(
-        "search_id", "page_no", "page_size",
+    return requests.select(
+        "search_id", "page_no", "page_size", "stat_field",
         F.when(valid_day, F.try_to_date(F.col("search_date"), "yyyy-MM-dd")).alias("day"),
         token_set(F.col("keyword")).alias("q"),
     )
-    queries = req.where(F.col("day").isNotNull() & (F.size("q") > 0)).select("day", "q").distinct()
 
-    lines = wide.select(
-        F.col("create_date").alias("day"), "detail_id", "split_total_amount",
-        F.array_distinct(tokens(F.col("sku_name"))).alias("line_tokens"),
-    )
-    postings = lines.select("day", "detail_id", F.explode("line_tokens").alias("token"))
+
+def _answers(requests: DataFrame, wide: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Each request with the ``measures`` (sums or counts) of its matching lines, null without any.
+
+    Lines are summed per day and item name first, so a common query meets each
+    distinct name once, however many lines were sold.
+    """
+    names = wide.where(F.col("sku_name").isNotNull()).groupBy(
+        F.col("create_date").alias("day"), "sku_name"
+    ).agg(*[m.alias(name) for name, m in measures.items()])
+    names = names.withColumn("name_tokens", F.array_distinct(tokens(F.col("sku_name"))))
+    postings = names.withColumn("token", F.explode("name_tokens"))
     freq = postings.groupBy("day", "token").agg(F.count("*").alias("df"))
 
-    q_tokens = queries.select("day", "q", F.explode("q").alias("token"))
-    rated = q_tokens.join(freq, ["day", "token"], "left").withColumn(
-        "df", F.coalesce(F.col("df"), F.lit(0))
-    )
-    rarest = rated.groupBy("day", "q").agg(
-        F.min(F.struct("df", "token")).alias("r")
-    ).select("day", "q", F.col("r.df").alias("df"), F.col("r.token").alias("token"))
-    # A query whose rarest token occurs nowhere matches nothing; skip its join.
-    candidates = rarest.where(F.col("df") > 0).join(postings, ["day", "token"]).select(
-        "day", "q", "detail_id"
-    )
-    verified = candidates.join(lines, ["day", "detail_id"]).where(
-        F.size(F.array_except("q", "line_tokens")) == 0
-    )
-    answers = verified.groupBy("day", "q").agg(
-        F.count("*").alias("total"), F.sum("split_total_amount").alias("amount")
-    )
-    out = req.join(answers, ["day", "q"], "left").select(
+    queries = requests.where(F.col("day").isNotNull() & (F.size("q") > 0)).select("day", "q").distinct()
+    # A token that occurs nowhere leaves its query without a count, hence without candidates.
+    rarest = queries.withColumn("token", F.explode("q")).join(freq, ["day", "token"], "left").groupBy(
+        "day", "q").agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "token"))["token"].alias("token"))
+    matches = rarest.join(postings, ["day", "token"]).where(F.size(F.array_except("q", "name_tokens")) == 0)
+    sums = matches.groupBy("day", "q").agg(*[F.sum(name).alias(name) for name in measures])
+    return requests.join(sums, ["day", "q"], "left")
+
+
+def search_batch(requests: DataFrame, wide: DataFrame) -> DataFrame:
+    """Answer a table of requests: total matches, their spend and the page size.
+
+    ``requests`` has search_id, search_date, keyword, page_no, page_size, stat_field.
+    """
+    out = _answers(_requests(requests), wide, {
+        "total": F.count("*"), "amount": F.sum("split_total_amount"),
+    }).select(
         "search_id", "page_no", "page_size",
         F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.col("amount"), F.lit(0)).cast(AMOUNT).alias("amount"),
@@ -166,3 +167,32 @@ def search_batch(requests: DataFrame, wide: DataFrame) -> DataFrame:
         .otherwise(F.least(size, remaining))
     )
     return out.select("search_id", "total", "amount", page_rows.alias("page_rows"))
+
+
+def stats_batch(requests: DataFrame, wide: DataFrame) -> DataFrame:
+    """Answer the statistics part of a table of requests: spend per label.
+
+    ``stat_field`` 'gender' gives the labels with matching lines, 'age' always all
+    three bands; any other value gives no rows.
+    """
+    gender, age = F.col("user_gender"), F.col("user_age")
+    groups = {  # name: (label, its lines)
+        "female": (GENDER_FEMALE, gender == "F"), "other": (GENDER_OTHER, gender != "F"),
+        "band1": (AGE_BANDS[0][1], age < 20), "band2": (AGE_BANDS[1][1], age.between(20, 29)),
+        "band3": (AGE_BANDS[2][1], age >= 30),
+    }
+    measures = {}
+    for name, (_, lines) in groups.items():
+        measures[f"{name}_lines"] = F.count_if(lines)
+        measures[f"{name}_amount"] = F.sum(F.when(lines, F.col("split_total_amount")))
+
+    def labelled(names):
+        return F.array(*[F.struct(
+            F.lit(groups[n][0]).alias("label"), F.coalesce(f"{n}_lines", F.lit(0)).alias("lines"),
+            F.coalesce(F.col(f"{n}_amount"), F.lit(0)).cast(AMOUNT).alias("amount")) for n in names])
+
+    asked = _requests(requests).where(F.col("stat_field").isin("gender", "age"))
+    genders = F.filter(labelled(["female", "other"]), lambda g: g["lines"] > 0)
+    rows = F.when(F.col("stat_field") == "gender", genders).otherwise(labelled(["band1", "band2", "band3"]))
+    return _answers(asked, wide, measures).select("search_id", F.explode(rows).alias("row")).select(
+        "search_id", "row.label", "row.amount")

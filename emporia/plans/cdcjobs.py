@@ -18,7 +18,7 @@ def dim_store(path: str) -> sinks.KeyedTable:
     """The keyed dimension store: one current image per (table, id), greatest offset wins."""
     return sinks.KeyedTable(
         path, ["table_name", "id"], "table_name",
-        [F.col("log_offset").desc(), F.col(sinks.BATCH_COL).desc()],
+        [F.col("log_offset").desc(), F.col(sinks.WRITTEN_COL).desc()],
     )
 
 
@@ -108,12 +108,12 @@ def user_age_as_of(spark: SparkSession, data_dir: str, as_of=dt.date(2025, 3, 31
 
 def order_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines, one per line id."""
-    return orders.lines(inputs.changes(spark, data_dir, ["order_detail"]))
+    return orders.lines(inputs.changes(spark, data_dir, ["order_detail"])).select(*orders.LINE_COLUMNS)
 
 
 def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order headers with creation date, hour, province and user attributes."""
-    return inputs.enriched_headers(spark, data_dir)
+    return inputs.enriched_headers(spark, data_dir).drop("log_offset")
 
 
 def order_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +128,14 @@ def order_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_table(path: str) -> sinks.KeyedTable:
-    """The wide order-line table: partitioned by create_date, keyed by detail_id."""
-    return sinks.KeyedTable(path, ["detail_id"], "create_date", [F.col(sinks.BATCH_COL).desc()])
+    """The wide order-line table: partitioned by create_date, keyed by detail_id.
+
+    The row of the latest line and header images wins.  A header sent again with another
+    date stays within a day of its line, so a row moves by two days at most.
+    """
+    return sinks.KeyedTable(path, ["detail_id"], "create_date", [
+        *[F.col(c).desc_nulls_last() for c in orders.VERSION_COLUMNS], F.col(sinks.WRITTEN_COL).desc(),
+    ], moves_days=2)
 
 
 def order_wide_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,28 +145,11 @@ def order_wide_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current(spark).select(*orders.WIDE_COLUMNS)
 
 
-def order_wide_backfill(spark: SparkSession, data_dir: str, bound_seconds: int = 6 * 3600) -> DataFrame:
-    """Backfill lines a bounded streaming join dropped, from the batch join.
+def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order was created, paid, cancelled, finished and sent for refund."""
+    return orders.milestones(inputs.changes(spark, data_dir, ["order_info"]))
 
-    The stream keeps join state only within its watermark; lines arriving
-    later than that are missed.  The batch join over the same input is the
-    source of truth: every wide row the stream lacks is written in one extra
-    batch, after which the table equals the batch result.  Here the stream is
-    represented by a join under a tighter time bound.
-    """
-    table = wide_table(work_dir(spark, "order_wide_backfill"))
-    ch = inputs.changes(spark, data_dir, ["order_detail"])
-    lines = orders.lines(ch)
-    hdr = inputs.enriched_headers(spark, data_dir)
-    streamed = orders.wide(lines, hdr, bound_seconds)
-    table.write_batch(streamed, 1)
-    missing = orders.wide(lines, hdr).join(streamed.select("detail_id"), "detail_id", "left_anti")
-    table.write_batch(missing, 2)
-    stored = table.stored(spark)
-    per_batch = stored.groupBy(
-        F.when(F.col(sinks.BATCH_COL) == 1, "stream").otherwise("backfill").alias("stage")
-    ).agg(F.count("*").cast("bigint").alias("rows"))
-    current = table.current(spark).agg(F.count("*").cast("bigint").alias("rows")).select(
-        F.lit("current").alias("stage"), "rows"
-    )
-    return per_batch.unionByName(current)
+
+def dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity range of every image of every dimension row."""
+    return cdc.dim_history(inputs.changes(spark, data_dir), tables.cdc_routes(spark, data_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.functions.timefmt import parse_utc_datetime, utc_date_of
 from emporia.operators import cdc, dau, logs, orders
 from emporia.operators.enrich import users_from_snapshot
 from emporia.sources import tables
@@ -54,17 +55,32 @@ def skus(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-def enriched_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _created(rows: DataFrame, start, end, days_around: int = 0) -> DataFrame:
+    """Rows created from ``start`` to ``end``, give or take some days; None leaves a side open."""
+    day = utc_date_of(F.col("create_time"))
+    if start is not None:
+        rows = rows.where(day >= F.date_sub(F.lit(start).cast("date"), days_around))
+    if end is not None:
+        rows = rows.where(day <= F.date_add(F.lit(end).cast("date"), days_around))
+    return rows
+
+
+def enriched_headers(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     return orders.enrich_headers(
-        orders.headers(changes(spark, data_dir, ["order_info"])),
+        _created(orders.headers(changes(spark, data_dir, ["order_info"])), start, end),
         tables.base_province(spark, data_dir),
         users(spark, data_dir),
     )
 
 
-def order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.wide(orders.lines(changes(spark, data_dir, ["order_detail"])),
-                       enriched_headers(spark, data_dir))
+def order_wide(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Wide rows of the orders created from ``start`` to ``end``.
+
+    A line lies within 24 hours of its header, so lines are cut to these dates and
+    one day around them before the join.
+    """
+    lines = _created(orders.lines(changes(spark, data_dir, ["order_detail"])), start, end, days_around=1)
+    return orders.wide(lines, enriched_headers(spark, data_dir, start, end))
 
 
 def dau_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +91,6 @@ def dau_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registered_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of the snapshot with their registration date (UTC date of create_time)."""
-    from emporia.functions.timefmt import parse_utc_datetime, utc_date_of
-
     return users(spark, data_dir).select(
         "id", utc_date_of(parse_utc_datetime(F.col("create_time"))).alias("reg_date")
     )

@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.functions.timefmt import report_window, utc_date_from_ms
-from emporia.operators import logs, reports, sessions
+from emporia.functions.timefmt import MS_PER_DAY, report_window, utc_date_from_ms
+from emporia.operators import funnels, logs, reports, sessions
 from emporia.plans import inputs
+from emporia.session import work_dir
+from emporia.sources import sinks
 
 DEFAULT_AS_OF = dt.date(2025, 3, 31)
 
@@ -28,15 +30,21 @@ def _pages(spark, data_dir, as_of, days):
 
 def _sessions(spark, data_dir, as_of, days):
     start, end, _ = report_window(as_of, days)
-    views = inputs.page_rows(spark, data_dir).where(
-        F.col("mid").isNotNull() & F.col("ts").isNotNull()
+    return reports.sessions_in_window(sessions.sessions(_views_from(spark, data_dir, start)), start, end)
+
+
+def _views_from(spark, data_dir, start):
+    """Views since ``start``; sessions that begin in the window hold no earlier ones."""
+    first_ms = (start - dt.date(1970, 1, 1)).days * MS_PER_DAY
+    views = inputs.page_rows(spark, data_dir, dedupe=False).where(
+        F.col("mid").isNotNull() & (F.col("ts") >= first_ms)
     )
-    return reports.sessions_in_window(sessions.sessions(views), start, end)
+    return views.dropDuplicates(logs.RECORD_KEY)
 
 
 def _orders(spark, data_dir, as_of, days):
     start, end, _ = report_window(as_of, days)
-    return reports.orders_in_window(inputs.order_wide(spark, data_dir), start, end)
+    return reports.orders_in_window(inputs.order_wide(spark, data_dir, start, end), start, end)
 
 
 def report_pv_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days=7) -> DataFrame:
@@ -88,10 +96,7 @@ def report_new_vs_returning(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 def report_page_path(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days=7) -> DataFrame:
     """Page-to-page step counts inside the window's sessions."""
     start, end, _ = report_window(as_of, days)
-    views = inputs.page_rows(spark, data_dir).where(
-        F.col("mid").isNotNull() & F.col("ts").isNotNull()
-    )
-    return sessions.page_steps(views, start, end)
+    return sessions.page_steps(_views_from(spark, data_dir, start), start, end)
 
 
 def report_order_total(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days=7) -> DataFrame:
@@ -139,7 +144,7 @@ def report_paying_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def report_user_total(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days=7) -> DataFrame:
     """Cumulative and new users and buyers, and spend per buyer."""
     start, end, _ = report_window(as_of, days)
-    wide = inputs.order_wide(spark, data_dir).where(F.col("create_date") <= F.lit(end))
+    wide = inputs.order_wide(spark, data_dir, end=end)
     return reports.user_total(inputs.registered_users(spark, data_dir), wide, start, end)
 
 
@@ -148,3 +153,31 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = inputs.page_rows(spark, data_dir).withColumn("dt", utc_date_from_ms(F.col("ts")))
     return reports.daily_kpis(pages, inputs.first_entries(spark, data_dir, payload=[]),
                               inputs.order_wide(spark, data_dir))
+
+
+def report_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices of each first day are active again on later days."""
+    return funnels.retention(inputs.first_entries(spark, data_dir, payload=[]))
+
+
+def order_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and the orders of their users on the same day, per install channel."""
+    views = inputs.page_rows(spark, data_dir).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    return funnels.by_channel(sessions.sessions(views), inputs.order_wide(spark, data_dir))
+
+
+def item_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item from display to sale per day."""
+    return funnels.item_conversion(inputs.decoded_logs(spark, data_dir), inputs.order_wide(spark, data_dir))
+
+
+def store_device_sketches(pages: DataFrame, path: str) -> None:
+    """Store one summary of distinct devices per day; a day built again replaces its summary."""
+    sinks.overwrite_partitions(reports.device_sketches(pages), path, "dt")
+
+
+def report_uv_window_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated devices over 1, 7 and 30 days, from the stored daily summaries."""
+    path = work_dir(spark, "device_sketches")
+    store_device_sketches(inputs.page_rows(spark, data_dir, dedupe=False), path)
+    return reports.uv_windows(spark.read.schema("devices binary, dt date").parquet(path))

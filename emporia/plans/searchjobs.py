@@ -15,7 +15,7 @@ DEFAULT_KEYWORD = "青岚 手机"
 
 
 def _matches(spark, data_dir, day, keyword) -> DataFrame:
-    return search.matching_lines(inputs.order_wide(spark, data_dir), day, keyword)
+    return search.matching_lines(inputs.order_wide(spark, data_dir, day, day), day, keyword)
 
 
 def item_match(spark: SparkSession, data_dir: str, day=DEFAULT_DAY,
@@ -64,3 +64,9 @@ def item_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the whole table of search requests at once."""
     return search.search_batch(tables.item_searches(spark, data_dir),
                                inputs.order_wide(spark, data_dir))
+
+
+def item_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend by gender or age band for the whole table of search requests."""
+    return search.stats_batch(tables.item_searches(spark, data_dir),
+                              inputs.order_wide(spark, data_dir))

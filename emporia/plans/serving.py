@@ -8,12 +8,16 @@ operators as the queries over the raw topics.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators import dau, search
+from emporia.operators import dau, reports, search
+from emporia.plans import inputs
 from emporia.plans.cdcjobs import wide_table
-from emporia.plans.daujobs import dau_store
+from emporia.plans.daujobs import DEFAULT_DAY, dau_store
+from emporia.session import work_dir
 from emporia.sources import sinks
 
 
@@ -23,8 +27,6 @@ def _dau(spark: SparkSession, path: str, days) -> DataFrame:
 
 def dau_realtime(spark: SparkSession, dau_path: str, td) -> DataFrame:
     """Hourly new devices of ``td`` and the day before, from a stored daily-active table."""
-    import datetime as dt
-
     day = dt.date.fromisoformat(td) if isinstance(td, str) else td
     rows = _dau(spark, dau_path, [day, day - dt.timedelta(days=1)])
     return dau.realtime(rows.select("dt", "mid", "hr"), day)
@@ -37,7 +39,21 @@ def dau_total(spark: SparkSession, dau_path: str, td) -> DataFrame:
 
 def _day_lines(spark: SparkSession, wide_path: str, day) -> DataFrame:
     table: sinks.KeyedTable = wide_table(wide_path)
-    return table.current(spark).where(F.col("create_date") == F.lit(day).cast("date"))
+    return table.current(spark, (day, day))
+
+
+def hourly_trade(spark: SparkSession, wide_path: str, td) -> DataFrame:
+    """Orders, buyers and spend per hour of ``td`` and the day before; missing days count zero."""
+    day = dt.date.fromisoformat(td) if isinstance(td, str) else td
+    rows = wide_table(wide_path).current(spark, (day - dt.timedelta(days=1), day))
+    return reports.hourly_trade(rows, day)
+
+
+def report_hourly_trade(spark: SparkSession, data_dir: str, td=DEFAULT_DAY) -> DataFrame:
+    """Build and store the wide order table, then serve the hourly trade of ``td`` from it."""
+    path = work_dir(spark, "order_wide")
+    wide_table(path).write_batch(inputs.order_wide(spark, data_dir))
+    return hourly_trade(spark, path, td)
 
 
 def item_detail_page(spark: SparkSession, wide_path: str, day, keyword: str,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporia.operators import logs
 from emporia.plans import inputs
@@ -37,7 +36,7 @@ def sink_topic_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _day_rows(spark, data_dir, day):
-    return inputs.order_wide(spark, data_dir).where(F.col("create_date") == F.lit(day).cast("date"))
+    return inputs.order_wide(spark, data_dir, day, day)
 
 
 def sink_upsert_replay(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:

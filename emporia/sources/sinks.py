@@ -1,9 +1,11 @@
 """Table sinks: keyed (idempotent) tables, append-only tables and topic folders.
 
 Parquet has no ``MERGE``, so a keyed table stores every write under its own
-``batch_id`` partition below the date partition, with dynamic partition
-overwrite: replaying a batch replaces exactly what that batch wrote, and a
-write costs only the batch's size.  Readers pick one row per key (earliest or
+``writer`` and ``batch_id`` partitions below the date partition, with dynamic
+partition overwrite: replaying a batch replaces exactly what that batch wrote,
+and a write costs only the batch's size.  A stream's writer is the id in its
+checkpoint, so a stream started afresh on an old table, or a backfill, never
+replaces rows of another writer.  Readers pick one row per key (earliest or
 latest by a declared order); a separate compaction job rewrites a table into
 one current row per key.
 
@@ -19,36 +21,45 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+WRITER_COL = "writer"
 BATCH_COL = "batch_id"
+WRITTEN_COL = "written_at"
 
 
 class KeyedTable:
     """A Parquet table with a declared key, written batch by batch.
 
-    Every version of a key is stored in the same partition (its date, or its
-    table for dimensions).
-
     ``winner`` orders the stored versions of one key; the first one wins.  For
-    example ``[F.col("batch_id").desc()]`` keeps the latest write.
+    example ``[F.col("written_at").desc()]`` keeps the latest write.  Where the
+    partition date is no part of the key, ``moves_days`` says how many days
+    apart the dates of one key's versions can lie.
     """
 
     def __init__(self, path: str, keys: list[str], partition_col: str,
-                 winner: list[Column], schema: StructType | None = None):
+                 winner: list[Column], schema: StructType | None = None, moves_days: int = 0):
         self.path = path
         self.keys = keys
         self.partition_col = partition_col
         self.winner = winner
         self.schema = schema
+        self.moves_days = moves_days
+
+    def write_batch(self, df: DataFrame, batch_id: int = 0, writer: str = "batch") -> None:
+        """Write one batch; the same writer writing the same batch id again replaces it.
 
-    def write_batch(self, df: DataFrame, batch_id: int = 0) -> None:
-        """Write one batch; writing the same batch id again replaces it."""
-        out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
+        Rows are rebalanced by partition first: small dates get one file, large ones are split.
+        """
+        out = df.hint("rebalance", self.partition_col).withColumns({
+            WRITTEN_COL: F.current_timestamp(),
+            WRITER_COL: F.lit(writer),
+            BATCH_COL: F.lit(int(batch_id)).cast("bigint"),
+        })
         if self.schema is None:
             self.schema = out.schema
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_col, BATCH_COL)
+            .partitionBy(self.partition_col, WRITER_COL, BATCH_COL)
             .parquet(self.path)
         )
 
@@ -63,24 +74,27 @@ class KeyedTable:
                 raise
             return spark.createDataFrame([], self.schema)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """One row per key: the winning version, without the batch id.
+    def current(self, spark: SparkSession, dates: tuple | None = None) -> DataFrame:
+        """One row per key: the winning version, without the columns of its write.
 
-        A key lives in one date partition, so versions are ranked within
-        (partition, key).  A filter on the partition column therefore passes
-        the ranking and prunes the scan to the dates asked for.
+        ``dates`` (first, last) keeps the keys that now lie on these dates.  Only
+        these partitions are read, and those near enough to hold other versions.
         """
         rows = self.stored(spark)
-        by = [self.partition_col] + [k for k in self.keys if k != self.partition_col]
-        w = Window.partitionBy(*by).orderBy(*self.winner)
-        cols = [c for c in rows.columns if c != BATCH_COL]
-        return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
+        day = F.col(self.partition_col)
+        if dates is not None:
+            first, last = (F.lit(d).cast("date") for d in dates)
+            rows = rows.where(day.between(F.date_sub(first, self.moves_days),
+                                          F.date_add(last, self.moves_days)))
+        w = Window.partitionBy(*self.keys).orderBy(*self.winner)
+        cols = [c for c in rows.columns if c not in (WRITER_COL, BATCH_COL, WRITTEN_COL)]
+        best = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
+        return best if dates is None else best.where(day.between(first, last))
 
     def compact_to(self, spark: SparkSession, path: str) -> "KeyedTable":
         """Rewrite the current rows into a new table at ``path`` as batch 0."""
-        target = KeyedTable(path, self.keys, self.partition_col, self.winner)
-        cur = self.current(spark).repartition(self.partition_col)
-        target.write_batch(cur, 0)
+        target = KeyedTable(path, self.keys, self.partition_col, self.winner, moves_days=self.moves_days)
+        target.write_batch(self.current(spark), 0)
         return target
 
 

@@ -5,8 +5,9 @@ value) rows -- from Kafka on a cluster, or from a folder of topic files -- and
 applies the batch operators to each micro-batch inside ``foreachBatch``.
 
 Exactly-once results come from idempotent sinks, not from the source: each
-micro-batch writes its own ``batch_id`` partition with dynamic partition
-overwrite, so a batch replayed after a failure replaces what it wrote before,
+micro-batch writes its own partition, named by the id in the stream's checkpoint
+and by its number, so a batch replayed after a failure replaces what it wrote
+before, a stream started afresh on an old table replaces nothing,
 and Spark records the batch in the checkpoint only after the function
 returns.  Readers pick one row per key, which also absorbs records delivered
 twice in different batches.  Dimensions and routing are re-read inside each
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporia.functions.timefmt import utc_date_from_ms
 from emporia.operators import cdc, dau, logs, orders
-from emporia.plans import cdcjobs
+from emporia.plans import cdcjobs, inputs
 from emporia.session import work_dir
 from emporia.sources import sinks, tables
 
@@ -94,29 +95,36 @@ def start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpo
 
 # ---------------------------------------------------------------- sinks
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its own batch partition, replacing a replay."""
+def writer_of(batch: DataFrame) -> str:
+    """The running stream's id: kept in its checkpoint, so a restart has it too."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, writer: str) -> None:
+    """Write one micro-batch's rows under its own partition, replacing a replay."""
     (
-        df.withColumn(sinks.BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
+        df.withColumn(sinks.WRITER_COL, F.lit(writer))
+        .withColumn(sinks.BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(sinks.BATCH_COL)
+        .partitionBy(sinks.WRITER_COL, sinks.BATCH_COL)
         .parquet(path)
     )
 
 
 def read_outputs(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
     """One row per key of a batch-partitioned output (empty when nothing was written)."""
-    from pyspark.sql.types import LongType, StructField, StructType
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-    full = StructType(list(schema.fields) + [StructField(sinks.BATCH_COL, LongType())])
+    full = StructType([*schema.fields, StructField(sinks.WRITER_COL, StringType()),
+                       StructField(sinks.BATCH_COL, LongType())])
     try:
         rows = spark.read.schema(full).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
-    return rows.drop(sinks.BATCH_COL).dropDuplicates(keys)
+    return rows.drop(sinks.WRITER_COL, sinks.BATCH_COL).dropDuplicates(keys)
 
 
 def _empty_topic(spark: SparkSession) -> DataFrame:
@@ -132,11 +140,13 @@ def log_split_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         # Keep the raw records (compact text) rather than decoded variants: the
         # source is read once per batch, and decoding again per output is
         # cheaper than caching the decoded rows.
+        writer = writer_of(batch)
         raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded = logs.decode(raw)
             sinks.write_all({
-                name: (lambda df=df, name=name: write_batch_partition(df, f"{out_dir}/{name}", batch_id))
+                name: (lambda df=df, name=name: write_batch_partition(
+                    df, f"{out_dir}/{name}", batch_id, writer))
                 for name, df in logs.split(decoded).items()
             })
         finally:
@@ -177,6 +187,7 @@ def cdc_route_batch(out_dir: str, routes_fn: Callable[[], DataFrame]) -> Callabl
 
     def run(batch: DataFrame, batch_id: int) -> None:
         routes = routes_fn()
+        writer = writer_of(batch)
         raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded = cdc.decode(raw)
@@ -185,9 +196,10 @@ def cdc_route_batch(out_dir: str, routes_fn: Callable[[], DataFrame]) -> Callabl
             dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
             store = cdcjobs.dim_store(f"{out_dir}/dims")
             sinks.write_all({
-                "facts": lambda: write_batch_partition(facts, f"{out_dir}/facts", batch_id),
-                "dims": lambda: store.write_batch(cdcjobs.store_rows(dims), batch_id),
-                "rejects": lambda: write_batch_partition(cdc.rejects(decoded), f"{out_dir}/rejects", batch_id),
+                "facts": lambda: write_batch_partition(facts, f"{out_dir}/facts", batch_id, writer),
+                "dims": lambda: store.write_batch(cdcjobs.store_rows(dims), batch_id, writer),
+                "rejects": lambda: write_batch_partition(
+                    cdc.rejects(decoded), f"{out_dir}/rejects", batch_id, writer),
             })
         finally:
             raw.unpersist()
@@ -220,7 +232,7 @@ def dau_stream_store(path: str) -> sinks.KeyedTable:
     """Daily-active rows written batch by batch; the earliest entry per (dt, mid) wins."""
     return sinks.KeyedTable(path, ["dt", "mid"], "dt", [
         F.col("ts").asc(), F.col("page_id").asc_nulls_last(),
-        F.col("log_partition").asc(), F.col("log_offset").asc(), F.col(sinks.BATCH_COL).desc(),
+        F.col("log_partition").asc(), F.col("log_offset").asc(), F.col(sinks.WRITTEN_COL).desc(),
     ])
 
 
@@ -232,7 +244,7 @@ def dau_late_batch(out_dir: str, provinces_fn, users_fn) -> Callable[[DataFrame,
         entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
         first = dau.first_entries(entries)
         rows = dau.enrich(first, provinces_fn(), users_fn()).select(*dau.DAU_COLUMNS, *STORE_EXTRA)
-        store.write_batch(rows, batch_id)
+        store.write_batch(rows, batch_id, writer_of(batch))
 
     return run
 
@@ -277,7 +289,8 @@ def dau_by_hour_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
         first = dau.first_entries(entries, payload=[]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store.write_batch(first.select("dt", "mid", "ts", "page_id", "hr", *STORE_EXTRA), batch_id)
+            store.write_batch(first.select("dt", "mid", "ts", "page_id", "hr", *STORE_EXTRA),
+                              batch_id, writer_of(batch))
             days = [r["dt"] for r in first.select("dt").distinct().collect()]
         finally:
             first.unpersist()
@@ -349,11 +362,11 @@ def order_join_stream(stream: DataFrame, bound_hours: int = 24) -> DataFrame:
     changes = cdc.row_changes(cdc.decode(stream), ["order_info", "order_detail"])
     hdr_raw = changes.where((F.col("table_name") == "order_info") & (F.col("op") == "I"))
     line_raw = changes.where((F.col("table_name") == "order_detail") & (F.col("op") == "I"))
-    hdr = orders.header_columns(hdr_raw.select("id", "data"))
+    hdr = orders.header_columns(hdr_raw.select("id", "data", "log_offset"))
     hdr = hdr.select(*[F.col(c).alias(f"h_{c}") for c in hdr.columns]).where(
         F.col("h_create_time").isNotNull()
     ).withWatermark("h_create_time", f"{bound_hours} hours")
-    lns = orders.line_columns(line_raw.select("id", "data")).where(
+    lns = orders.line_columns(line_raw.select("id", "data", "log_offset")).where(
         F.col("create_time").isNotNull()
     ).withWatermark("create_time", f"{bound_hours} hours")
     bound = F.expr(f"INTERVAL {bound_hours} HOURS")
@@ -363,30 +376,56 @@ def order_join_stream(stream: DataFrame, bound_hours: int = 24) -> DataFrame:
     return lns.join(hdr, cond, "inner")
 
 
-def order_wide_batch(out_dir: str, provinces_fn, users_fn,
-                     bound_seconds: int = orders.JOIN_BOUND_SECONDS) -> Callable[[DataFrame, int], None]:
-    """Micro-batch function enriching joined pairs with fresh dimensions and upserting them."""
+def order_wide_batch(out_dir: str, provinces_fn, users_fn) -> Callable[[DataFrame, int], None]:
+    """Micro-batch function enriching joined pairs with fresh dimensions and upserting them.
+
+    A line or header sent again gives a further pair; the table keeps that of the latest images.
+    """
     table = cdcjobs.wide_table(f"{out_dir}/wide")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            hdr = pairs.select(*[F.col(f"h_{c}").alias(c) for c in orders.HEADER_COLUMNS]).dropDuplicates(["id"])
-            lns = pairs.select(*orders.LINE_COLUMNS).dropDuplicates(["id"])
-            enriched = orders.enrich_headers(hdr, provinces_fn(), users_fn())
-            table.write_batch(orders.wide(lns, enriched, bound_seconds), batch_id)
-        finally:
-            pairs.unpersist()
+        header = [c for c in batch.columns if c.startswith("h_")]
+        pairs = batch.select(*[F.col(c).alias(c[2:]) for c in header],
+                             F.struct(*orders.LINE_COLUMNS, "log_offset").alias("line"))
+        enriched = orders.enrich_headers(pairs, provinces_fn(), users_fn())
+        joined = enriched.select(
+            *[F.col(c).alias(f"h_{c}") for c in enriched.columns if c != "line"], "line.*")
+        table.write_batch(orders.wide_columns(joined), batch_id, writer_of(batch))
 
     return run
 
 
-def stream_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join headers and lines as streams within 24 hours and upsert enriched wide rows."""
-    root = work_dir(spark, "stream_order_wide")
+def _run_order_stream(spark: SparkSession, data_dir: str, root: str) -> sinks.KeyedTable:
     provinces, users = _dims(spark, data_dir, root)
     q = start(order_join_stream(topic_stream(spark, data_dir, "db_changes.parquet")),
               order_wide_batch(f"{root}/out", provinces, users), f"{root}/checkpoint",
               available_now=True)
     q.awaitTermination()
-    return cdcjobs.wide_table(f"{root}/out/wide").current(spark).select(*orders.WIDE_COLUMNS)
+    return cdcjobs.wide_table(f"{root}/out/wide")
+
+
+def stream_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join headers and lines as streams within 24 hours and upsert enriched wide rows."""
+    table = _run_order_stream(spark, data_dir, work_dir(spark, "stream_order_wide"))
+    return table.current(spark).select(*orders.WIDE_COLUMNS)
+
+
+def backfill_orders(table: sinks.KeyedTable, wide: DataFrame, batch_id: int = 0) -> None:
+    """Add the rows of the batch join ``wide`` that the streamed ``table`` lacks.
+
+    The stream keeps join state only within its watermark and misses lines or headers
+    that arrive later.  Running the backfill again with the same batch id replaces it.
+    """
+    have = table.stored(wide.sparkSession).where(F.col(sinks.WRITER_COL) != "backfill")
+    table.write_batch(wide.join(have.select("detail_id"), "detail_id", "left_anti"), batch_id, "backfill")
+
+
+def order_wide_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order stream, backfill what it missed, and count rows by origin."""
+    table = _run_order_stream(spark, data_dir, work_dir(spark, "order_wide_backfill"))
+    backfill_orders(table, inputs.order_wide(spark, data_dir))
+    late = F.col(sinks.WRITER_COL) == "backfill"
+    counts = table.stored(spark).agg(F.count_if(~late).alias("stream"), F.count_if(late).alias("backfill"))
+    current = table.current(spark).agg(F.count("*").alias("current"))
+    return counts.unpivot([], ["stream", "backfill"], "stage", "rows").unionByName(
+        current.unpivot([], ["current"], "stage", "rows"))

@@ -112,3 +112,39 @@ def test_match_status_uses_order_id(spark):
     got = sorted((r["order_id"], r["detail_id"], r["status"])
                  for r in orders.match_status(orders.headers(ch), orders.lines(ch)).collect())
     assert got == [(1, None, "header_only"), (2, 1, "matched"), (77, 5, "line_only")]
+
+
+def test_milestones_keep_the_first_change_of_each_status(spark):
+    def change(type_, status, at):
+        return env("order_info", type_, {"id": 1, "user_id": 4, "total_amount": "10.50", "order_status": status,
+                                         "create_time": "2025-03-10 08:00:00", "operate_time": at})
+
+    raw = changes_df(spark, [
+        change("insert", "1001", None), change("update", "1002", "2025-03-10 09:00:00"),
+        change("update", "1002", "2025-03-10 10:00:00"), change("update", "1004", "unreadable"),
+        change("delete", "1005", "2025-03-10 11:00:00"),
+    ])
+    ch = cdc.row_changes(cdc.decode(raw.union(raw)))
+    row = orders.milestones(ch).select("order_id", "user_id", F.col("paid_at").cast("string"), "cancelled_at",
+                                       "finished_at", "refunding_at").collect()
+    assert [tuple(r) for r in row] == [(1, 4, "2025-03-10 09:00:00", None, None, None)]
+    status = orders.status_current(ch).first()
+    assert (status["order_status"], status["deleted"], status["changes"]) == ("1005", True, 5)
+
+
+def test_dimension_history_ranges_meet_and_end_at_deletes(spark):
+    def at(ts, type_, id_=1, **data):
+        return env("user_info", type_, {"id": id_, **data}) | {"ts": ts}
+
+    t = 1741564800  # the arrival time of the test's records
+    raw = changes_df(spark, [
+        at(t + 10, "insert", v=1), at(str(t + 5), "update", v=2), at("?", "update", v=3), at(t + 30, "delete"),
+        at(t + 40, "insert", v=4), at(t + 50, "insert", id_=2),
+    ])
+    routes = routes_df(spark, [(1, "user_info", "dim", None)])
+    ch = cdc.row_changes(cdc.decode(raw.union(raw)))
+    want = {(1, 0, 10, 10), (1, 1, 10, 10), (1, 2, 10, 30), (1, 4, 40, None), (2, 5, 50, None)}
+    for block in (100_000, 2, 1):  # small blocks hand times on from one to the next
+        hist = cdc.dim_history(ch, routes, block).select(
+            "id", "log_offset", F.unix_seconds("valid_from") - t, F.unix_seconds("valid_to") - t)
+        assert {tuple(r) for r in hist.collect()} == want

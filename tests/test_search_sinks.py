@@ -101,7 +101,8 @@ def test_search_batch_matches_per_request_answers(spark, sf001):
 
 
 def test_keyed_replay_and_append(spark, scratch):
-    rows = _wide(spark, [_row(i, "x") for i in range(5)])
+    rows = _wide(spark, [_row(i, "x") for i in range(5)]).selectExpr(
+        "*", "1L as line_offset", "1L as header_offset")
     table = wide_table(f"{scratch}/keyed")
     table.write_batch(rows, 3)
     table.write_batch(rows, 3)
@@ -118,3 +119,20 @@ def test_messages_omit_nulls(spark):
     df = spark.createDataFrame([("m1", None, 5)], "mid string, page_id string, ts bigint")
     msg = sinks.to_messages(df, "mid").first()
     assert msg["key"] == "m1" and msg["value"] == '{"mid":"m1","ts":5}'
+
+
+def test_stats_batch_answers_by_stat_field(spark):
+    wide = _wide(spark, [_row(1, "a b", 19, "F", "1.00"), _row(2, "a b", 20, "M", "2.00"),
+                         _row(3, "a b c", 30, "X", "3.00"), _row(4, "b", 30, None, "4.00")])
+    day = str(DAY)
+    requests = spark.createDataFrame([
+        (1, None, day, "B a", 1, 20, "gender"), (2, None, day, "b", 9, 20, "age"), (3, None, day, "c", 1, 20, "gender"),
+        (4, None, day, "none", 1, 20, "age"), (5, None, day, "none", 1, 20, "gender"), (6, None, day, "a", 1, 20, "Age"),
+        (7, None, "2025-3-15", "a", 1, 20, "age"), (8, None, day, None, 1, 20, None),
+    ], tables.SCHEMAS["item_searches"])
+    got = {(r["search_id"], r["label"]): str(r["amount"]) for r in search.stats_batch(requests, wide).collect()}
+    bands = [label for _, label in search.AGE_BANDS]
+    want = {(1, "女"): "1.00", (1, "男"): "5.00", (3, "男"): "3.00"}
+    want |= dict(zip([(2, b) for b in bands], ["1.00", "2.00", "7.00"]))
+    want |= {(i, b): "0.00" for i in (4, 7) for b in bands}
+    assert got == want

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from collections import Counter
 
 from emporia.operators import dau, logs
-from emporia.plans import inputs
+from emporia.plans import cdcjobs, inputs
 from emporia.sources import tables
 from emporia.streaming import jobs
+from helpers import common, ms, topic
 
 
 def _write_chunks(df, folder, n, order_col):
@@ -104,3 +105,43 @@ def test_order_stream_rows_are_batch_rows_and_backfill_completes(spark, sf0001,
     missing = inputs.order_wide(spark, sf0001).join(have, "detail_id", "left_anti")
     table.write_batch(missing, 10_000)
     assert _bag(table.current(spark).select(*orders.WIDE_COLUMNS)) == batch
+
+
+def test_stream_started_afresh_keeps_what_the_table_holds(spark, scratch):
+    out = f"{scratch}/out"
+    for run in (1, 2):
+        record = {"common": common(), "page": {"page_id": "home"}, "ts": ms(2025, 3, 15)}
+        topic(spark, [record], start_offset=run).write.parquet(f"{scratch}/src{run}")
+        q = jobs.start(_stream(spark, f"{scratch}/src{run}"), jobs.log_split_batch(out), f"{scratch}/ck{run}",
+                       available_now=True)
+        q.awaitTermination()
+    assert {r["log_offset"] for r in jobs.log_split_outputs(spark, out)["page"].collect()} == {1, 2}
+
+
+def test_header_sent_again_moves_its_line_to_the_new_date(spark, sf0001, scratch):
+    def change(table, **data):
+        return {"table": table, "type": "insert", "ts": 1, "data": data}
+
+    line = change("order_detail", id=5, order_id=1, create_time="2025-03-15 12:00:00")
+    headers = [change("order_info", id=1, create_time=f"2025-03-{day} 13:00:00") for day in (15, 14)]
+    topic(spark, [line, headers[0]]).coalesce(1).write.parquet(f"{scratch}/src/a")
+    batch = jobs.order_wide_batch(f"{scratch}/out", lambda: tables.base_province(spark, sf0001),
+                                  lambda: inputs.users(spark, sf0001))
+    for _ in range(2):
+        joined = jobs.order_join_stream(_stream(spark, f"{scratch}/src"))
+        jobs.start(joined, batch, f"{scratch}/ck", available_now=True).awaitTermination()
+        topic(spark, [headers[1]], start_offset=2).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/src/b")
+    table = cdcjobs.wide_table(f"{scratch}/out/wide")
+    assert table.stored(spark).count() == 2
+    assert [str(r["create_date"]) for r in table.current(spark).collect()] == ["2025-03-14"]
+    assert table.current(spark, ("2025-03-15", "2025-03-15")).count() == 0
+
+
+def test_backfill_adds_only_what_the_stream_missed(spark, sf0001, scratch):
+    wide = inputs.order_wide(spark, sf0001)
+    table = cdcjobs.wide_table(f"{scratch}/wide")
+    table.write_batch(wide.where("detail_id % 2 = 0"), 0, "stream")
+    for _ in range(2):
+        jobs.backfill_orders(table, wide)
+    assert table.stored(spark).count() == wide.count()
+    assert _bag(table.current(spark).select("detail_id")) == _bag(wide.select("detail_id"))
