@@ -77,10 +77,27 @@ class EliasFano:
 def text_encoder(path: str, dtype: str):
     """A function from text to the bytes of its ids, which remembers the words it has seen."""
     tokenizer = load_tokenizer(path)
+    vocabulary = tokenizer.get_vocab()
+    after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def encoded(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def compute(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, dtype).tobytes() for x in found]
+        # Words behind a space are encoded as one text, which costs less than a call for each,
+        # and cut apart at the ids that begin with a space.
+        spaced = [w for w in words if w[0] == " " and not w.isspace()]
+        found = {}
+        if spaced:
+            ids = encoded(["".join(spaced)])[0]
+            cuts = [*np.flatnonzero(after_space[ids]).tolist(), len(ids)]
+            if len(cuts) == len(spaced) + 1 and cuts[0] == 0:
+                width, raw = ids.itemsize, ids.tobytes()
+                found = {w: raw[a * width:b * width] for w, a, b in zip(spaced, cuts, cuts[1:])}
+        others = [w for w in words if w not in found]
+        found.update(zip(others, [ids.tobytes() for ids in encoded(others)], strict=True))
+        return [found[w] for w in words]
 
     memo = Memo(compute, entries=1_000_000)
 
