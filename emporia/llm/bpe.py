@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emporia.llm.texts import UNIT, Memo, load_tokenizer, segments, slices
+from emporia.llm.texts import UNIT, Memo, load_tokenizer, per_worker, segments, slices
 
 WORD_END = "</w>"
 #: Added to the code of a word's last character, so that it is a symbol of its own.
@@ -172,9 +172,8 @@ class TextCodec:
             yield self.bytes[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
 
 
-@lru_cache(maxsize=4)
 def codec(path: str) -> TextCodec:
-    return TextCodec(path)
+    return per_worker(("codec", path), lambda: TextCodec(path))
 
 
 def encoded(text: Column, tokenizer_path: str) -> Column:

@@ -57,10 +57,9 @@ _KEPT: dict = {}
 
 
 def per_worker(key, make: Callable):
-    """What ``make`` builds for ``key``, kept for later tasks of the same Python worker."""
+    """What ``make`` builds for ``key``, kept for later tasks of the same Python worker until it needs another."""
     if key not in _KEPT:
-        if len(_KEPT) >= 2:  # a finished job's words would only take up memory
-            _KEPT.clear()
+        _KEPT.clear()  # a finished job's words would only take up memory
         _KEPT[key] = make()
     return _KEPT[key]
 
