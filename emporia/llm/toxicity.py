@@ -95,12 +95,13 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean:
     """Log-odds of stems under an informative Dirichlet prior, less what chance explains.
 
     The first two arrays hold how many texts have a stem, the totals are their sums over all stems.
+    A stem without toxic texts weighs 0: where such texts are rare, its absence from them means nothing.
     """
     prior = PRIOR_STEM + PRIOR_SHARED * (toxic + clean) / max(all_toxic + all_clean, 1)
     odds = lambda found, total: np.log((found + prior) / np.maximum(total - found, 1))
     weight = odds(toxic, all_toxic) - odds(clean, all_clean)
     deviation = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    return np.sign(weight) * np.maximum(0.0, np.abs(weight) - DOUBT * deviation)
+    return np.where(toxic > 0, np.sign(weight) * np.maximum(0.0, np.abs(weight) - DOUBT * deviation), 0.0)
 
 
 def strongest(weights: np.ndarray) -> np.ndarray:
@@ -140,8 +141,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                                           pa.array(total[0, used])], names=["bucket", "toxic", "clean"])
 
     found = (labelled.mapInArrow(count, "bucket int, toxic double, clean double")
-             .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where("toxic > 0").toPandas())
+             .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas())
     toxic, clean = np.zeros((2, BUCKETS + 1))
     toxic[found.bucket], clean[found.bucket] = found.toxic, found.clean
     if not toxic[-1] or not clean[-1]:

@@ -121,6 +121,16 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     assert docs.select(toxicity.toxicity(F.col("text"), unlabelled)).first()[0].score == 0.0
 
 
+def test_words_of_clean_texts_are_no_evidence_where_toxic_texts_are_rare(spark):
+    chooser, usual = random.Random(8), [f"{a}{b}" for a in "bdfgklmn" for b in ("arom", "elit", "onas", "ipur")]
+    texts = [" ".join(chooser.choices(usual, k=60)) for _ in range(600)] + ["vexling grubbard"] * 3  # made-up insults
+    docs = spark.createDataFrame([(n, f"{t} {'x' * (n % 3 + 1)}", int(n >= 600)) for n, t in enumerate(texts)],
+                                 "doc_id bigint, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert not model.weights[np.stack(toxicity.stem_buckets(usual))].any()
+    assert toxicity.ToxicityScorer(model).passages(texts[0])[0] == []
+
+
 def test_fixed_formats_against_plain_patterns():
     patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
