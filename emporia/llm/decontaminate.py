@@ -7,9 +7,9 @@ what a passage can score there; a passage below the threshold in every range, as
 all are, is passed over.  For the others block-max WAND skips postings whose block maxima
 are too low and returns all items above the threshold.
 
-A hit is confirmed when at least ``OVERLAP`` of the five-word shingles of both the item's
-question and its answer stand in the text around it.  The answer is what follows
-"answer:", or else the last sentence; an item of one sentence is both.
+A hit is confirmed when at least ``OVERLAP`` of the item's five-word shingles stand in the
+text around it.  Where "answer:" marks an answer, question and answer must each reach that
+share; otherwise the item counts as a whole, and both overlaps are those of its whole text.
 
 Items are indexed in blocks of bounded size and each block is searched in its own pass,
 so an index always fits in a worker.  Items with a null text or fewer than five words
@@ -54,14 +54,11 @@ def words_of(text: str) -> list[bytes]:
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
-    """The words of both parts of an item."""
+    """The words of both parts of an item; without a marked answer each part is the whole item."""
     marked = re.split(r"\banswer\s*:", text, maxsplit=1, flags=re.I)
     if len(marked) == 2 and words_of(marked[0]) and words_of(marked[1]):
         return words_of(marked[0]), words_of(marked[1])
-    sentences = [s for s in re.split(r"(?<=[.!?])\s+", text) if words_of(s)]
-    if len(sentences) < 2:
-        return words_of(text), words_of(text)
-    return words_of(" ".join(sentences[:-1])), words_of(sentences[-1])
+    return words_of(text), words_of(text)
 
 
 def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:

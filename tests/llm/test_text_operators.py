@@ -166,6 +166,15 @@ def test_benchmark_items_are_found_in_context(spark):
     assert decontaminate.leaks(docs, tests.where("false")).count() == 0
 
 
+def test_edited_items_count_by_their_whole_text_unless_the_answer_is_marked():
+    question, answer = [f"q{n}" for n in range(40)], [f"a{n}" for n in range(8)]
+    edited = " ".join([*question, *answer[:3], "other", *answer[4:]])
+    find = lambda item: decontaminate.PassageSearcher(decontaminate.ItemIndex([(1, item)])).hits(edited)
+    (_, _, *overlaps), = find(f"{' '.join(question)}. {' '.join(answer)}.")
+    assert overlaps == [39 / 44] * 2  # the changed word stands in five of the shingles
+    assert find(f"{' '.join(question)}. Answer: {' '.join(answer)}.") == []
+
+
 def test_near_duplicates_against_all_pairs(spark):
     chooser = random.Random(7)
     base = [" ".join(chooser.choices([f"t{n}" for n in range(500)], k=300)) for _ in range(20)]
