@@ -12,9 +12,10 @@ text around it.  Where "answer:" marks an answer, question and answer must each
 share; otherwise the item counts as a whole, and both overlaps are those of its whole text.
 
 Items are indexed in blocks of bounded size and each block is searched in its own pass,
-so an index always fits in a worker.  Items with a null text or fewer than five words
-cannot be told from chance and are left out; equal items are each reported.  Null and
-empty texts have no passages.
+so an index always fits in a worker.  In scripts without spaces every character counts as
+a word.  Items with fewer than five words must stand in a text word for word; one that is
+a common phrase is therefore found in every text that uses it.  Items without a word are
+left out; equal items are each reported.  Null and empty texts have no passages.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ from pyspark.sql import functions as F
 
 from emporia.llm.texts import per_worker, slices
 
-#: White space and punctuation outside ASCII, in UTF-8: Latin-1 signs, general and ideographic punctuation.
-WIDE_SIGNS = re.compile(rb"\xc2[\x80-\xbf]|\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xe3\x80[\x80-\xbf]")
+#: White space and punctuation outside ASCII, in UTF-8: Latin-1 signs, general, ideographic and full-width punctuation.
+WIDE_SIGNS = re.compile(rb"\xc2[\x80-\xbf]|\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xe3\x80[\x80-\xbf]"
+                        rb"|\xef\xbc[\x80-\x8f\x9a-\xa0\xbb-\xbf]|\xef\xbd[\x80\x9b-\xa5]")
+#: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 SIGNS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 SHINGLE_WORDS, OVERLAP = 5, 0.8
 #: Share of an item's own BM25 score that a passage must reach.
@@ -49,16 +54,18 @@ HITS = "array<struct<item_id: bigint, score: double, question_overlap: double, a
 
 
 def words_of(text: str) -> list[bytes]:
-    """Lower-case words in UTF-8, split at white space and punctuation."""
+    """Lower-case words in UTF-8, split at white space and punctuation, and around unspaced characters."""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
     return WIDE_SIGNS.sub(b" ", text.lower().encode()).translate(SIGNS).split()
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
-    """The words of both parts of an item; without a marked answer each part is the whole item."""
-    marked = re.split(r"\banswer\s*:", text, maxsplit=1, flags=re.I)
-    if len(marked) == 2 and words_of(marked[0]) and words_of(marked[1]):
+    """The words of both parts of an item; a short one, or one without a marked answer, is both as a whole."""
+    words, marked = words_of(text), re.split(r"\banswer\s*:", text, maxsplit=1, flags=re.I)
+    if len(words) >= SHINGLE_WORDS and len(marked) == 2 and words_of(marked[0]) and words_of(marked[1]):
         return words_of(marked[0]), words_of(marked[1])
-    return words_of(text), words_of(text)
+    return words, words
 
 
 def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
@@ -210,7 +217,7 @@ def build_indexes(items: DataFrame, size: int = ITEMS_PER_INDEX) -> Iterator[Ite
     """Indexes over ``items`` (item_id, text), each of at most ``size`` items."""
     held = []
     for row in items.where("text is not null and item_id is not null").select("item_id", "text").toLocalIterator():
-        if len(words_of(row.text)) >= SHINGLE_WORDS:
+        if words_of(row.text):
             held.append((row.item_id, row.text))
         if len(held) == size:
             yield ItemIndex(held)

@@ -175,6 +175,15 @@ def test_edited_items_count_by_their_whole_text_unless_the_answer_is_marked():
     assert find(f"{' '.join(question)}. Answer: {' '.join(answer)}.") == []
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Blue whale song", "水の沸点は何度ですか。", "中国的首都是哪里？北京。", "...", "Who? Answer: me"]
+    texts = ["the blue whale, song of", "song of a blue whale", "問題：水の沸点は何度ですか。百度です。", "他问中国的首都是哪里，北京。",
+             "中国的河流", "who answer me"]
+    tests = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = decontaminate.leaks(frame(spark, texts), tests).collect()
+    assert sorted((r.doc_id // 3, r.item_id) for r in found) == [(0, 0), (2, 1), (3, 2), (5, 4)]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     chooser = random.Random(7)
     base = [" ".join(chooser.choices([f"t{n}" for n in range(500)], k=300)) for _ in range(20)]
