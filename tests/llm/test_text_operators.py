@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporia.llm import bpe, decontaminate, langid, pii, simhash, tokencount, tokenfile, toxicity
 from emporia.llm.texts import load_tokenizer, tokenizer_file
 
@@ -184,6 +185,15 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert sorted((r.doc_id // 3, r.item_id) for r in found) == [(0, 0), (2, 1), (3, 2), (5, 4)]
 
 
+def test_one_document_of_a_group_stays_whatever_the_ids(spark):
+    texts = [" ".join(f"{word}{n}" for n in range(50)) for word in ("a", "b", "c")]
+    rows = [(7, texts[0]), (7, texts[0]), (5, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(5, texts[0]), (None, texts[1]), (7, texts[2])]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     chooser = random.Random(7)
     base = [" ".join(chooser.choices([f"t{n}" for n in range(500)], k=300)) for _ in range(20)]
