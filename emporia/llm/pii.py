@@ -24,9 +24,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -43,7 +44,7 @@ MASKED_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:(?:\.|[ ]?[\[({]\s?dot\s?[\])}][ ]?
 LAYOUT = re.compile(r"(?<![\w.+])[+(]{0,2}[0-9](?:[ ().\-/]{0,3}[0-9]){6,19}(?![\w])")
 CONTEXT = re.compile(r"phone|call|tel|fax|mobile|mail|contact|card|visa|pay|\bip\b|host|server|addr", re.I)
 NEARBY = 24
-#: Examples that the trees are fitted and calibrated on at most.
+#: Examples of each kind that the trees are fitted and calibrated on at most.
 EXAMPLES = 4000
 LEAST_PRECISION = 0.98
 
@@ -142,23 +143,44 @@ class SpanJudge:
 
 
 def train(docs: DataFrame, examples: int = EXAMPLES) -> SpanJudge:
-    """Fit the trees to spans of the fixed formats in ``docs`` (doc_id, text) and to their near misses."""
+    """Fit the trees to spans of the fixed formats in ``docs`` (doc_id, text) and to their near misses.
+
+    However often a span occurs, it gives one example and one near miss.  Of each kind at most
+    ``examples`` are used, those of the spans whose hashes come first.
+    """
+    most = max(examples // 2, 1)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first spans of each kind by hash, each in the surroundings that come first by hash."""
+        kept, last = [{} for _ in KINDS], [float("inf")] * len(KINDS)
         for batch in batches:
-            rows = []
             for value in batch["text"]:
                 text = value.as_py() or ""
                 for start, kind, end in fixed_spans(text):
-                    near = text[max(0, start - NEARBY):start], text[end:end + NEARBY]
-                    span = text[start:end]
-                    rows.append({"x": features(span, kind, *near), "label": 1.0, "span": span})
-                    rows.append({"x": features(spoilt(span, kind), kind, *near), "label": 0.0, "span": span})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                [("x", pa.list_(pa.float64())), ("label", pa.float64()), ("span", pa.string())]))
-
-    found = docs.select("text").mapInArrow(collect, "x array<double>, label double, span string")
-    sample = found.orderBy(F.xxhash64("span"), "span", "label", "x").limit(examples).toPandas()
+                    span, own = text[start:end], kept[kind]
+                    place = xxhash.xxh32_intdigest(span.encode())
+                    if place > last[kind]:
+                        continue
+                    before, after = text[max(0, start - NEARBY):start], text[end:end + NEARBY]
+                    near = place, xxhash.xxh32_intdigest(f"{before} {after}".encode()), before, after
+                    own[span] = min(own.get(span, near), near)
+                    if len(own) > 2 * most:
+                        kept[kind] = dict(sorted(own.items(), key=lambda item: (item[1][0], item[0]))[:most])
+                        last[kind] = max(near[0] for near in kept[kind].values())
+        rows = [(kind, span, *near) for kind, own in enumerate(kept) for span, near in own.items()]
+        names = ("kind", "span", "place", "near", "before", "after")
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema=pa.schema(
+            [(name, pa.string() if name in ("span", "before", "after") else pa.int64()) for name in names]))
+
+    found = docs.select("text").mapInArrow(
+        collect, "kind bigint, span string, place bigint, near bigint, before string, after string")
+    once = found.groupBy("kind", "span", "place").agg(F.min(F.struct("near", "before", "after")).alias("at"))
+    ranked = once.withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy("place", "span")))
+    spans = ranked.where(F.col("rank") <= most).orderBy("kind", "rank").select("kind", "span", "at.before", "at.after")
+    sample = pd.DataFrame(
+        [(list(map(float, features(text, r.kind, r.before, r.after))), label, r.span)
+         for r in spans.collect() for text, label in ((r.span, 1.0), (spoilt(r.span, r.kind), 0.0))],
+        columns=["x", "label", "span"])
     held = sample.span.map(lambda s: hashlib.md5(s.encode()).digest()[0] % 4 == 0)
     if held.all() or not held.any():
         return SpanJudge()

@@ -153,6 +153,13 @@ def test_personal_data_is_redacted_and_clean_text_stays(spark):
     assert pii.train(docs.where("false")).trees == []
 
 
+def test_repeated_spans_do_not_crowd_out_other_examples(spark):
+    # Addresses and numbers are made up for the test.
+    rows = [f"mail ann{n}@host{n}.example.com or call +1 (555) 555-{1000 + n} from 10.0.0.{n}" for n in range(60)]
+    judge = pii.train(frame(spark, rows * 50), examples=40)
+    assert all(np.isfinite(judge.thresholds[kind]) for kind in (pii.EMAIL, pii.IP, pii.PHONE))
+
+
 def test_benchmark_items_are_found_in_context(spark):
     chooser = random.Random(6)
     words = [f"w{n}" for n in range(800)]
