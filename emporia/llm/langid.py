@@ -37,7 +37,6 @@ MARK = chr(0x2581)
 WORD = re.compile(r"[^\W\d_]+")
 #: Longer words are scored in parts of this many characters.
 WORD_CHARS = 24
-PIECE_CHARS = 8
 #: Labelled texts that the model is fitted to at most.
 TRAINING_TEXTS = 20_000
 #: Probability, before normalisation, of a piece that a language never used.
@@ -55,13 +54,13 @@ def load_pieces(path: str) -> dict[str, int]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     names = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-    kept = sorted(n for n in names if n.strip(MARK).isalpha() and n.count(MARK) <= 1 and len(n.strip(MARK)) <= PIECE_CHARS)
+    kept = sorted(n for n in names if n.strip(MARK).isalpha() and n.count(MARK) <= 1)
     return {name: number for number, name in enumerate(kept, 1)}
 
 
 def spans_of(size: int) -> list[tuple[int, int]]:
     """Where pieces can lie in a word of ``size`` characters, by end."""
-    return [(start, end) for end in range(1, size + 1) for start in range(max(0, end - PIECE_CHARS), end)]
+    return [(start, end) for end in range(1, size + 1) for start in range(end)]
 
 
 def lattice(words: list[str], pieces: dict[str, int]) -> np.ndarray:
@@ -87,7 +86,8 @@ def forward(table: np.ndarray, size: int, probs: np.ndarray) -> np.ndarray:
     alpha = np.zeros((size + 1, len(table), probs.shape[1]))
     alpha[0] = 1
     for k, (start, end) in enumerate(spans_of(size)):
-        alpha[end] += alpha[start] * probs[table[:, k]]
+        rows = np.flatnonzero(table[:, k] < len(probs) - 1)  # most spans are no piece
+        alpha[end, rows] += alpha[start, rows] * probs[table[rows, k]]
     return alpha
 
 
@@ -99,9 +99,10 @@ def expected_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int]
         beta = np.zeros_like(alpha)
         beta[-1] = counts[rows] / alpha[-1]
         for k, (start, end) in reversed(list(enumerate(spans_of(size)))):
-            used = probs[table[:, k], 0] * beta[end]
-            beta[start] += used
-            np.add.at(total, table[:, k], used * alpha[start])
+            found = np.flatnonzero(table[:, k] < len(probs) - 1)
+            used = probs[table[found, k], 0] * beta[end, found]
+            beta[start, found] += used
+            np.add.at(total, table[found, k], used * alpha[start, found])
     return total[:-1]
 
 

@@ -90,6 +90,17 @@ def test_forward_sums_all_segmentations():
     assert total == pytest.approx(0.2 * 0.3 * 0.2 + 0.1 * 0.2 + 0.2 * 0.25 + 0.05)
 
 
+def test_long_pieces_of_the_vocabulary_count():
+    pieces = langid.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    longest = max((p for p in pieces if langid.MARK not in p), key=len)
+    assert len(longest) > 8
+    probs = np.zeros((len(pieces) + 2, 1))
+    probs[pieces[longest]] = 0.5
+    word = f"q{longest}"
+    probs[langid.lattice([word], pieces)[0, 0]] = 0.5
+    assert langid.forward(langid.lattice([word], pieces), len(word), probs)[-1, 0, 0] == pytest.approx(0.25)
+
+
 def test_maximal_segments_against_brute_force():
     def split(scores, first):
         best = max(((sum(scores[a:b]), a - b, -a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
