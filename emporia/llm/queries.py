@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm import (
-    bpe, decontaminate, langid, pii, simhash, tokencount, tokenfile, toxicity, vectors, warc,
+    bpe, decontaminate, langid, packing, pii, simhash, tokencount, tokenfile, toxicity, vectors, warc,
 )
 from emporia.llm.texts import tokenizer_file
 from emporia.session import work_dir
@@ -17,6 +17,7 @@ from emporia.session import work_dir
 BYTE_VOCABULARY, WORD_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 DOCUMENT_END = 2
+PACKED_DOCUMENT_END = 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,10 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, one row for each of the items."""
     return decontaminate.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences: place, size and checksum of every piece."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY), PACKED_DOCUMENT_END)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
