@@ -29,6 +29,8 @@ from emporia.llm.texts import UNIT, Memo, load_tokenizer, per_worker, segments,
 WORD_END = "</w>"
 #: Added to the code of a word's last character, so that it is a symbol of its own.
 _FINAL = 0x1000
+#: Bytes of encoded words that a worker remembers.
+MEMO_BYTES = 64 << 20
 
 
 def _symbols(token: str) -> str:
@@ -101,28 +103,36 @@ class BacktrackingBpe:
 
     def encode(self, word: str) -> list[int]:
         """Ids of one pre-token; its last character carries the end-of-word mark."""
-        if len(self.may_follow) > 500_000:
+        if len(self.may_follow) > 200_000:
             self.may_follow.clear()
         word = word[:-1] + chr(ord(word[-1]) + _FINAL)
         if word in self.automaton:
             return [self.ids[word]]
-        longest: list[str | None] = [None] * len(word)
+        size, known, shorter = len(word), self.may_follow, self.shorter
+        longest: list[str | None] = [None] * size
         for end, token in self.automaton.iter(word):
             longest[end + 1 - len(token)] = token
         cover: list[str] = []
-        place, dead, token = 0, set(), longest[0]
-        while place < len(word):
-            while token and (place + len(token) in dead or cover and not self.compatible(cover[-1], token)):
-                token = self.shorter[token]
+        place, dead, last, token = 0, set(), None, longest[0]
+        while place < size:
+            while token:
+                end = place + len(token)
+                if end not in dead:
+                    if not last:
+                        break
+                    fits = known.get((last, token))
+                    if self.compatible(last, token) if fits is None else fits:
+                        break
+                token = shorter[token]
             if token:
                 cover.append(token)
-                place += len(token)
-                token = longest[place] if place < len(word) else None
+                place, last = end, token
+                token = longest[place] if place < size else None
             else:
                 dead.add(place)
-                last = cover.pop()
-                place -= len(last)
-                token = self.shorter[last]
+                token = cover.pop()
+                place -= len(token)
+                last, token = cover[-1] if cover else None, shorter[token]
         return [self.ids[t] for t in cover]
 
 
@@ -141,8 +151,7 @@ class TextCodec:
         self.path, self.tokenizer, self.bpe = path, load_tokenizer(path), load_bpe(path)
         self.specials = {t.content: np.array([i], "<u4").tobytes()
                          for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.words = Memo(lambda words: [np.array(self.bpe.encode(w), "<u4").tobytes() for w in words])
-        self.units = Memo(lambda units: list(map(self._unit, units)))
+        self.units = Memo(self._encoded, size=MEMO_BYTES)
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         names = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
@@ -150,9 +159,26 @@ class TextCodec:
         self.bytes = np.frombuffer(b"".join(names), np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(n) for n in names])])
 
-    def _unit(self, unit: str) -> bytes:
-        normal = self.tokenizer.normalizer.normalize_str(unit)
-        return b"".join(self.words.values([w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]))
+    def _encoded(self, units: list[str]) -> list[bytes]:
+        """The ids of each unit: a word that may follow a space, or white space."""
+        words = [unit[1:] if unit[0] == " " else unit for unit in units]
+        others = [w for w in words if not (w.isascii() and w.isalpha()) and w and not w.isspace()]
+        split = dict(zip(others, self._pre_tokens(others), strict=True))
+        return [np.array([i for part in split.get(w) or ([w.lower()] if w.isalpha() else []) for i in self.bpe.encode(part)],
+                         "<u4").tobytes() for w in words]
+
+    def _pre_tokens(self, words: list[str]) -> list[list[str]]:
+        """The normalised pre-tokens of each word; one call for all, which are cut apart at the spaces."""
+        normalize, cut = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        normal = normalize(" ".join(words))
+        ends = np.cumsum([len(part) + 1 for part in normal.split(" ")])
+        if len(ends) != len(words):  # a word holds what the normaliser takes for a space
+            return [[part for part, _ in cut(normalize(word))] for word in words]
+        found = [[] for _ in words]
+        pieces = cut(normal)
+        for owner, (part, _) in zip(np.searchsorted(ends, [begin for _, (begin, _) in pieces], "right"), pieces):
+            found[owner].append(part)
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""

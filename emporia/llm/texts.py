@@ -22,6 +22,8 @@ _CUT = re.compile(f"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 
 MEMO_ENTRIES = 600_000
 LONG_WORD = 200
+#: What Python needs for a word and its value beside their own characters.
+ENTRY_BYTES = 180
 
 
 def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
@@ -34,20 +36,27 @@ def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
 
 
 class Memo:
-    """Values per word (plain objects, not None or arrays), computed in batches and kept up to ``entries`` words."""
+    """Values per word (plain objects, not None or arrays), computed in batches and kept up to ``entries`` words.
 
-    def __init__(self, compute: Callable[[list[str]], list], entries: int = MEMO_ENTRIES):
+    With ``size`` the values must have a length, and the memo is also emptied when it holds about that many bytes.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], entries: int = MEMO_ENTRIES, size: int | None = None):
         self.compute, self.entries, self.known = compute, entries, {}
+        self.size, self.held = size, 0
 
     def values(self, words: list[str]) -> list:
         known = self.known
-        if len(known) > self.entries:
+        if len(known) > self.entries or self.size and self.held > self.size:
             known.clear()
+            self.held = 0
         found = list(map(known.get, words))
         if None in found:
             missing = list({word for word, value in zip(words, found) if value is None})
             new = dict(zip(missing, self.compute(missing), strict=True))
             found = [new[word] if value is None else value for word, value in zip(words, found)]
+            if self.size:
+                self.held += sum(len(word) + len(value) + ENTRY_BYTES for word, value in new.items() if len(word) <= LONG_WORD)
             known.update(new if len(max(missing, key=len)) <= LONG_WORD else
                          {word: value for word, value in new.items() if len(word) <= LONG_WORD})
         return found
