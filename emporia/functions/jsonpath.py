@@ -5,7 +5,9 @@ exactly one JSON object.  ``try_parse_json`` alone accepts trailing text after
 the first value, so the body is parsed inside a two-element array whose second
 element is a sentinel string: trailing text either breaks the parse or moves
 the sentinel, and both are detected.  A leading byte-order mark, truncated
-text, arrays, ``null`` and empty text all fail.  The body is parsed once per
+text, arrays, ``null`` and empty text all fail.  Where an object repeats a key,
+the last value counts; Spark does so only under a session setting, which
+:func:`with_parsed` makes.  The body is parsed once per
 row; every field is then read from the variant on the JVM side.
 """
 
@@ -48,6 +50,7 @@ def with_parsed(df: DataFrame, value_col: str = "value", out_col: str = "rec") -
     The parse runs once per row: it is its own projection, referenced several
     times by the next one, which Spark does not inline.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     tmp = "_wrapped_body"
     staged = df.withColumn(tmp, _wrapped(F.col(value_col)))
     rec = F.when(_valid(F.col(value_col), F.col(tmp)),

@@ -67,6 +67,30 @@ def row_changes(decoded: DataFrame, tables: list[str] | None = None) -> DataFram
     ])
 
 
+def all_rows(decoded: DataFrame) -> DataFrame:
+    """Row changes with their image as JSON text, and malformed records, from one pass.
+
+    ``reason`` and ``value`` are filled for malformed records only, which name no table.
+    """
+    rec = F.col("rec")
+    op, malformed = _op(get(rec, "$.type")), rec.isNull()
+    return rows_where(decoded, malformed | op.isNotNull(), [
+        *[F.col(c) for c in (*RECORD_KEY, "arrived_at")], get(rec, "$.table").alias("table_name"), op.alias("op"),
+        get(rec, "$.data.id", "bigint").alias("id"), to_json_text(get_variant(rec, "$.data")).alias("data"),
+        F.when(malformed, "malformed").alias("reason"), F.when(malformed, F.col("value")).alias("value"),
+    ])
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The malformed records among ``all_rows``."""
+    return rows.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", "value").dropDuplicates(RECORD_KEY)
+
+
+def image_text(changes: DataFrame) -> Column:
+    """The row image of changes as JSON text, which it may be already."""
+    return F.col("data") if dict(changes.dtypes)["data"] == "string" else to_json_text(F.col("data"))
+
+
 def routed(changes: DataFrame, routes: DataFrame, kind: str) -> DataFrame:
     """Changes routed as ``kind`` ('fact' or 'dim'); a table on both lists goes both ways.
 
@@ -85,7 +109,7 @@ def fact_rows(changes: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per routed fact change, with its fact topic and the row image as JSON."""
     facts = routed(changes, routes, "fact").select(
         F.concat(F.lit("DWD_"), F.upper("table_name"), F.lit("_"), F.col("op")).alias("topic"),
-        *RECORD_KEY, "id", to_json_text(F.col("data")).alias("data"),
+        *RECORD_KEY, "id", image_text(changes).alias("data"),
     )
     return facts.dropDuplicates(RECORD_KEY)
 

@@ -21,12 +21,12 @@ ENTRY_PAYLOAD = [
     "user_id", "province_id", "channel", "is_new", "model", "operate_system",
     "version_code", "page_item", "page_item_type", "during_time",
 ]
-DAU_COLUMNS = [
-    "mid", "user_id", "province_id", "channel", "is_new", "model", "operate_system",
-    "version_code", "page_id", "page_item", "page_item_type", "during_time",
-    "user_gender", "user_age", "province_name", "province_iso_code", "province_3166_2",
-    "province_area_code", "dt", "hr", "ts",
-]
+DAU_TYPES = {c: "string" for c in [
+    "mid", "user_id", "province_id", "channel", "is_new", "model", "operate_system", "version_code", "page_id",
+    "page_item", "page_item_type", "during_time", "user_gender", "user_age", "province_name", "province_iso_code",
+    "province_3166_2", "province_area_code", "dt", "hr", "ts",
+]} | {"during_time": "bigint", "user_age": "int", "dt": "date", "ts": "bigint"}
+DAU_COLUMNS = list(DAU_TYPES)
 PROVINCE_COLUMNS = {
     "name": "province_name",
     "iso_code": "province_iso_code",

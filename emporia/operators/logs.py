@@ -18,6 +18,8 @@ the shuffle carries only what the output keeps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,25 @@ COMMON_COLUMNS = [name for name, _ in COMMON_FIELDS]
 PAGE_COLUMNS = ["page_id", "last_page_id", "page_item", "page_item_type", "during_time"]
 PAGE_ROW_COLUMNS = RECORD_KEY + COMMON_COLUMNS + PAGE_COLUMNS + ["ts"]
 
-OUTPUTS = ["error", "page", "action", "display", "start", "reject"]
+# Columns of every output, and all of them with their types.
+OUTPUT_COLUMNS = {
+    "error": [*RECORD_KEY, "mid", "ts", "err"],
+    "page": PAGE_ROW_COLUMNS,
+    "action": [*RECORD_KEY, "action_pos", *COMMON_COLUMNS, *PAGE_COLUMNS,
+               "action_id", "action_item", "action_item_type", "ts"],
+    "display": [*RECORD_KEY, "display_pos", *COMMON_COLUMNS, *PAGE_COLUMNS, "display_type", "display_item",
+                "display_item_type", "display_order", "display_pos_id", "ts"],
+    "start": [*RECORD_KEY, *COMMON_COLUMNS, "entry", "open_ad_id", "loading_time_ms", "open_ad_ms",
+              "open_ad_skip_ms", "ts"],
+    "reject": [*RECORD_KEY, "reason", "value"],
+}
+OUTPUTS = list(OUTPUT_COLUMNS)
+OUTPUT_TYPES = {name: "string" for columns in OUTPUT_COLUMNS.values() for name in columns} | {
+    "log_partition": "int", "log_offset": "bigint", "action_pos": "int", "display_pos": "int",
+    **{name: "bigint" for name in ("during_time", "ts", "display_order", "display_pos_id", "open_ad_id",
+                                   "loading_time_ms", "open_ad_ms", "open_ad_skip_ms")},
+}
+OUTPUT_KEY = ["output", *RECORD_KEY, "action_pos", "display_pos"]
 
 
 def decode(raw: DataFrame) -> DataFrame:
@@ -95,11 +115,12 @@ def _is_page() -> Column:
     return _usable() & F.col("has_page")
 
 
-def page_rows(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per page-view record, with the envelope ``ts``."""
+def page_rows(decoded: DataFrame, dedupe: bool = True, also: Sequence[str] = ()) -> DataFrame:
+    """One row per page-view record, with the envelope ``ts`` and the columns ``also`` of the record."""
     rec = F.col("rec")
     out = rows_where(decoded, _is_page(), [
         *_keys(), *_common(rec), *_page(rec), get(rec, "$.ts", "bigint").alias("ts"),
+        *map(F.col, also),
     ])
     return out.dropDuplicates(RECORD_KEY) if dedupe else out
 
@@ -200,6 +221,55 @@ def split(decoded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def all_rows(decoded: DataFrame) -> DataFrame:
+    """The rows of all outputs from one pass over the records.
+
+    ``output`` names a row's output; columns of other outputs are null.  Re-deliveries are
+    kept: the first of equal ``OUTPUT_KEY``s is as good as any.
+    """
+    rec = F.col("rec")
+    typed = decoded.select(
+        *RECORD_KEY, "value", "rec", "has_err", _usable().alias("usable"), _is_page().alias("is_page"),
+        "has_common", "has_start", *_common(rec), *_page(rec), get(rec, "$.ts", "bigint").alias("ts"))
+
+    def row(output: str, **own: Column) -> Column:
+        held = [own.get(c, F.col(c) if c in typed.columns else None) if c in OUTPUT_COLUMNS[output] else None
+                for c in OUTPUT_TYPES]
+        return F.struct(F.lit(output).alias("output"), *[
+            (F.lit(None) if value is None else value).cast(kind).alias(c)
+            for value, (c, kind) in zip(held, OUTPUT_TYPES.items(), strict=True)])
+
+    def action(el: Column, pos: Column) -> Column:
+        return row("action", action_pos=pos + 1, action_id=get(el, "$.action_id"), action_item=get(el, "$.item"),
+                   action_item_type=F.coalesce(get(el, "$.item_type"), get(el, "$.item_tyep")),
+                   ts=get(el, "$.ts", "bigint"))
+
+    def display(el: Column, pos: Column) -> Column:
+        return row("display", display_pos=pos + 1, display_type=F.coalesce(get(el, "$.display_type"), get(el, "$.query")),
+                   display_item=get(el, "$.item"), display_item_type=get(el, "$.item_type"),
+                   display_order=get(el, "$.order", "bigint"), display_pos_id=get(el, "$.pos_id", "bigint"))
+
+    start = row("start", entry=get(rec, "$.start.entry"), ts=F.coalesce(get(rec, "$.start.ts", "bigint"), F.col("ts")), **{
+        c: get(rec, f"$.start.{field}", "bigint") for c, field in [
+            ("open_ad_id", "open_ad_id"), ("loading_time_ms", "loading_time"), ("open_ad_ms", "open_ad_ms"),
+            ("open_ad_skip_ms", "open_ad_skip_ms")]})
+    reason = F.when(rec.isNull(), F.lit("malformed")).when(~F.col("has_err") & ~F.col("has_common"), F.lit("no_common"))
+    rows = F.array(
+        F.when(F.col("is_page"), F.array(row("page"))),
+        F.when(F.col("is_page"), F.transform(get_array(rec, "$.actions"), action)),
+        F.when(F.col("is_page"), F.transform(get_array(rec, "$.displays"), display)),
+        F.when(F.col("usable") & F.col("has_start"), F.array(start)),
+        F.when(rec.isNotNull() & F.col("has_err"), F.array(row("error", err=to_json_text(get_variant(rec, "$.err"))))),
+        F.when(reason.isNotNull(), F.array(row("reject", reason=reason))),
+    )
+    return typed.select(F.inline(F.flatten(F.array_compact(rows))))
+
+
+def output_rows(rows: DataFrame, output: str) -> DataFrame:
+    """One output of ``all_rows``, with its own columns."""
+    return rows.where(F.col("output") == output).select(*OUTPUT_COLUMNS[output])
+
+
 def event_ts(decoded: DataFrame) -> DataFrame:
     """Records with a numeric envelope ``ts``: key, arrival time and ``ts``."""
     ts = get(F.col("rec"), "$.ts", "bigint")

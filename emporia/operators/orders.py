@@ -11,6 +11,8 @@ Money is ``decimal(16,2)`` so sums are exact and independent of row order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +42,17 @@ LINE_COLUMNS = [
 ]
 # Log offsets of the images a wide row was made of: the later line, then the later header, is current.
 VERSION_COLUMNS = ["line_offset", "header_offset"]
-WIDE_COLUMNS = [
-    "detail_id", "order_id", "sku_id", "order_price", "sku_num", "sku_name",
-    "split_total_amount", "split_activity_amount", "split_coupon_amount",
-    "province_id", "order_status", "user_id", "total_amount", "activity_reduce_amount",
-    "coupon_reduce_amount", "original_total_amount", "feight_fee", "feight_fee_reduce",
-    "expire_time", "refundable_time", "create_time", "operate_time",
-    "create_date", "create_hour", "province_name", "province_area_code",
-    "province_3166_2_code", "province_iso_code", "user_age", "user_gender",
-]
+WIDE_TYPES = {
+    "detail_id": "bigint", "order_id": "bigint", "sku_id": "bigint", "order_price": MONEY, "sku_num": "bigint",
+    "sku_name": "string", "split_total_amount": MONEY, "split_activity_amount": MONEY, "split_coupon_amount": MONEY,
+    "province_id": "bigint", "order_status": "string", "user_id": "bigint", "total_amount": MONEY,
+    "activity_reduce_amount": MONEY, "coupon_reduce_amount": MONEY, "original_total_amount": MONEY,
+    "feight_fee": MONEY, "feight_fee_reduce": MONEY, "expire_time": "timestamp", "refundable_time": "timestamp",
+    "create_time": "timestamp", "operate_time": "timestamp", "create_date": "date", "create_hour": "string",
+    "province_name": "string", "province_area_code": "string", "province_3166_2_code": "string",
+    "province_iso_code": "string", "user_age": "int", "user_gender": "string",
+}
+WIDE_COLUMNS = list(WIDE_TYPES)
 
 
 def _money(name: str):
@@ -138,8 +142,8 @@ def wide(lns: DataFrame, enriched: DataFrame, bound_seconds: int = JOIN_BOUND_SE
     return wide_columns(lns.join(h, cond, "inner"))
 
 
-def wide_columns(joined: DataFrame) -> DataFrame:
-    """The wide row of each pair of a line and its enriched header (prefixed ``h_``)."""
+def wide_columns(joined: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The wide row of each pair of a line and its enriched header (prefixed ``h_``), and the columns ``also``."""
     cols = [F.col("log_offset").alias("line_offset"), F.col("h_log_offset").alias("header_offset")]
     for c in WIDE_COLUMNS:
         if c == "detail_id":
@@ -148,7 +152,7 @@ def wide_columns(joined: DataFrame) -> DataFrame:
             cols.append(F.col(c))
         else:
             cols.append(F.col(f"h_{c}").alias(c))
-    return joined.select(*cols)
+    return joined.select(*cols, *also)
 
 
 def match_status(hdr: DataFrame, lns: DataFrame) -> DataFrame:

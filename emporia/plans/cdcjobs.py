@@ -14,18 +14,22 @@ from emporia.session import work_dir
 from emporia.sources import sinks, tables
 
 
+STORE_TYPES = {"table_name": "string", "id": "bigint", "op": "string", "data": "string", "log_partition": "int",
+               "log_offset": "bigint"}
+
+
 def dim_store(path: str) -> sinks.KeyedTable:
     """The keyed dimension store: one current image per (table, id), greatest offset wins."""
     return sinks.KeyedTable(
         path, ["table_name", "id"], "table_name",
-        [F.col("log_offset").desc(), F.col(sinks.WRITTEN_COL).desc()],
+        [F.col("log_offset").desc(), F.col(sinks.WRITTEN_COL).desc()], STORE_TYPES,
     )
 
 
 def store_rows(changes: DataFrame) -> DataFrame:
     """Dimension changes as stored: the image as JSON text, ordering columns kept."""
     return changes.select(
-        "table_name", "id", "op", F.to_json("data").alias("data"), "log_partition", "log_offset"
+        "table_name", "id", "op", cdc.image_text(changes).alias("data"), "log_partition", "log_offset"
     )
 
 
@@ -65,16 +69,19 @@ def route_changes(spark: SparkSession, raw: DataFrame, routes: DataFrame, out_di
     Writes fact rows under their topics, upserts dimension changes into the
     keyed store and quarantines malformed records.  Routing is re-read from
     ``routes`` on every call.  Returns the fact rows of this input.
+
+    Every record is decoded once, into a stored table from which all outputs are cut.
     """
-    decoded = cdc.decode(raw)
-    changes = cdc.row_changes(decoded)
+    decoded = cdc.all_rows(cdc.decode(raw))
+    sinks.overwrite(decoded, f"{out_dir}/changes")
+    changes = spark.read.schema(decoded.schema).parquet(f"{out_dir}/changes")
     facts = cdc.fact_rows(changes, routes)
     dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
     store = dim_store(f"{out_dir}/dims")
     sinks.write_all({
         "facts": lambda: sinks.write_topic_folder(facts, f"{out_dir}/facts", "topic"),
         "dims": lambda: store.write_batch(store_rows(dims), batch_id),
-        "rejects": lambda: sinks.overwrite(cdc.rejects(decoded), f"{out_dir}/rejects"),
+        "rejects": lambda: sinks.overwrite(cdc.rejected(changes), f"{out_dir}/rejects"),
     })
     return spark.read.schema(facts.schema).parquet(f"{out_dir}/facts").select(
         "topic", "log_partition", "log_offset", "id", "data")
@@ -135,7 +142,7 @@ def wide_table(path: str) -> sinks.KeyedTable:
     """
     return sinks.KeyedTable(path, ["detail_id"], "create_date", [
         *[F.col(c).desc_nulls_last() for c in orders.VERSION_COLUMNS], F.col(sinks.WRITTEN_COL).desc(),
-    ], moves_days=2)
+    ], orders.WIDE_TYPES | {c: "bigint" for c in orders.VERSION_COLUMNS}, moves_days=2)
 
 
 def order_wide_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def dau_store(path: str) -> sinks.KeyedTable:
     """The daily-active table: partitioned by dt, keyed by (dt, mid), earliest entry wins."""
     return sinks.KeyedTable(
         path, ["dt", "mid"], "dt",
-        [F.col("ts").asc(), F.col("page_id").asc_nulls_last(), F.col(sinks.WRITTEN_COL).desc()],
+        [F.col("ts").asc(), F.col("page_id").asc_nulls_last(), F.col(sinks.WRITTEN_COL).desc()], dau.DAU_TYPES,
     )
 
 

@@ -54,39 +54,24 @@ def sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.sessions(views).select(*sessions.SESSION_COLUMNS)
 
 
-def run_log_split(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
+def run_log_split(raw: DataFrame, out_dir: str) -> DataFrame:
     """Split one input of behaviour records into six output tables under ``out_dir``.
 
-    Each output is one job that decodes the input itself, projecting only its
-    own columns before its re-delivery shuffle.  Caching decoded variants for
-    all six costs more than decoding again.  A job that loses an executor recomputes the lost splits from the input.  Each output is
-    replaced as a whole, so rerunning the same input gives the same tables.
-    Returns output name -> table path.
+    Every record is decoded once, and one write puts each output below its own partition
+    (``output=page`` and so on).  All are replaced as a whole, so rerunning the same input
+    gives the same tables.  Returns the rows of all outputs as stored.
     """
-    outputs = logs.split(logs.decode(raw))
-    paths = {name: f"{out_dir}/{name}" for name in outputs}
-    sinks.write_all({
-        name: (lambda df=df, path=paths[name]: sinks.overwrite(df, path))
-        for name, df in outputs.items()
-    })
-    return paths
-
-
-def output_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows held by each output table, zero counts included."""
-    parts = [
-        spark.read.parquet(paths[name]).agg(F.count("*").alias("rows"))
-        .select(F.lit(name).alias("output"), F.col("rows").cast("bigint"))
-        for name in logs.OUTPUTS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = logs.all_rows(logs.decode(raw)).dropDuplicates(logs.OUTPUT_KEY)
+    sinks.overwrite(rows, out_dir, "output")
+    return raw.sparkSession.read.schema(rows.schema).parquet(out_dir)
+
+
+def output_counts(rows: DataFrame) -> DataFrame:
+    """Rows held by each output, zero counts included."""
+    counts = rows.agg(*[F.count_if(F.col("output") == name).alias(name) for name in logs.OUTPUTS])
+    return counts.unpivot([], logs.OUTPUTS, "output", "rows")
 
 
 def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six outputs of the behaviour log and report the rows each holds."""
-    paths = run_log_split(spark, tables.read_table(spark, data_dir, "app_log"),
-                          work_dir(spark, "log_split"))
-    return output_counts(spark, paths)
+    return output_counts(run_log_split(tables.read_table(spark, data_dir, "app_log"), work_dir(spark, "log_split")))

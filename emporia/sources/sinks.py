@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 WRITER_COL = "writer"
 BATCH_COL = "batch_id"
 WRITTEN_COL = "written_at"
+REMOVED_COL = "removed"
 
 
 class KeyedTable:
@@ -33,15 +34,21 @@ class KeyedTable:
     example ``[F.col("written_at").desc()]`` keeps the latest write.  Where the
     partition date is no part of the key, ``moves_days`` says how many days
     apart the dates of one key's versions can lie.
+
+    ``types`` declares the columns of the rows, so that a table without any reads as empty;
+    without it the first write or the files decide.  A winning version whose ``removed`` is
+    true takes its key out of the table.
     """
 
     def __init__(self, path: str, keys: list[str], partition_col: str,
-                 winner: list[Column], schema: StructType | None = None, moves_days: int = 0):
+                 winner: list[Column], types: dict[str, str] | None = None, moves_days: int = 0):
         self.path = path
         self.keys = keys
         self.partition_col = partition_col
         self.winner = winner
-        self.schema = schema
+        self.types = types
+        self.schema = types and StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in (types | {
+            REMOVED_COL: "boolean", WRITTEN_COL: "timestamp", WRITER_COL: "string", BATCH_COL: "bigint"}).items()))
         self.moves_days = moves_days
 
     def write_batch(self, df: DataFrame, batch_id: int = 0, writer: str = "batch") -> None:
@@ -87,13 +94,15 @@ class KeyedTable:
             rows = rows.where(day.between(F.date_sub(first, self.moves_days),
                                           F.date_add(last, self.moves_days)))
         w = Window.partitionBy(*self.keys).orderBy(*self.winner)
-        cols = [c for c in rows.columns if c not in (WRITER_COL, BATCH_COL, WRITTEN_COL)]
-        best = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
+        best = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop(
+            "_rn", WRITER_COL, BATCH_COL, WRITTEN_COL)
+        if self.types:
+            best = best.where(~F.coalesce(REMOVED_COL, F.lit(False))).drop(REMOVED_COL)
         return best if dates is None else best.where(day.between(first, last))
 
     def compact_to(self, spark: SparkSession, path: str) -> "KeyedTable":
         """Rewrite the current rows into a new table at ``path`` as batch 0."""
-        target = KeyedTable(path, self.keys, self.partition_col, self.winner, moves_days=self.moves_days)
+        target = KeyedTable(path, self.keys, self.partition_col, self.winner, self.types, self.moves_days)
         target.write_batch(self.current(spark), 0)
         return target
 

@@ -21,7 +21,7 @@ the resulting table.  Jobs deployed for real use ``processingTime`` triggers
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,27 +35,21 @@ from emporia.session import work_dir
 from emporia.sources import sinks, tables
 
 TRIGGER_INTERVAL = "5 seconds"
-OUTPUT_KEYS = {
-    "error": ["log_partition", "log_offset"],
-    "page": ["log_partition", "log_offset"],
-    "action": ["log_partition", "log_offset", "action_pos"],
-    "display": ["log_partition", "log_offset", "display_pos"],
-    "start": ["log_partition", "log_offset"],
-    "reject": ["log_partition", "log_offset"],
-}
 
 
 # ---------------------------------------------------------------- sources
 
-def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def topic_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic stored as Parquet files in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(tables.TOPIC_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    """A topic stored as Parquet, read as a stream: all files below ``folder``, or below its entry ``name``.
+
+    The entry may be a single file or a folder of files.  Spark takes a path for a folder
+    unless it is a pattern, so the last character is given as one.
+    """
+    reader = spark.readStream.schema(tables.TOPIC_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(folder if name is None else f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]")
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -95,19 +89,43 @@ def start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpo
 
 # ---------------------------------------------------------------- sinks
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold the state of streams started from now on in RocksDB, on local disks, not on executor heaps."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def join_state(spark: SparkSession, checkpoint: str, side: str) -> DataFrame:
+    """What the join of a stopped stream still remembers of its ``left`` or ``right`` side: key and value."""
+    return spark.read.format("statestore").option("joinSide", side).load(checkpoint).select("key", "value")
+
+
 def writer_of(batch: DataFrame) -> str:
     """The running stream's id: kept in its checkpoint, so a restart has it too."""
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, writer: str) -> None:
-    """Write one micro-batch's rows under its own partition, replacing a replay."""
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Let continuously running queries work off all input there is now, then stop them.
+
+    Queries that read what others write come after these.
+    """
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, writer: str, by: str | None = None) -> None:
+    """Write one micro-batch's rows under its own partition (below one of ``by``), replacing a replay."""
     (
         df.withColumn(sinks.WRITER_COL, F.lit(writer))
         .withColumn(sinks.BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(sinks.WRITER_COL, sinks.BATCH_COL)
+        .partitionBy(*([by] if by else []), sinks.WRITER_COL, sinks.BATCH_COL)
         .parquet(path)
     )
 
@@ -134,30 +152,21 @@ def _empty_topic(spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------- log split
 
 def log_split_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch function writing the six outputs of the log split."""
+    """Micro-batch function writing the six outputs of the log split, each below its own partition.
 
+    Every record is decoded once and all outputs are one write.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Keep the raw records (compact text) rather than decoded variants: the
-        # source is read once per batch, and decoding again per output is
-        # cheaper than caching the decoded rows.
-        writer = writer_of(batch)
-        raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            decoded = logs.decode(raw)
-            sinks.write_all({
-                name: (lambda df=df, name=name: write_batch_partition(
-                    df, f"{out_dir}/{name}", batch_id, writer))
-                for name, df in logs.split(decoded).items()
-            })
-        finally:
-            raw.unpersist()
+        rows = logs.all_rows(logs.decode(batch)).dropDuplicates(logs.OUTPUT_KEY)
+        write_batch_partition(rows, out_dir, batch_id, writer_of(batch), by="output")
 
     return run
 
 
 def log_split_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    schemas = {n: df.schema for n, df in logs.split(logs.decode(_empty_topic(spark))).items()}
-    return {n: read_outputs(spark, f"{out_dir}/{n}", schemas[n], OUTPUT_KEYS[n]) for n in logs.OUTPUTS}
+    schema = logs.all_rows(logs.decode(_empty_topic(spark))).schema
+    rows = read_outputs(spark, out_dir, schema, logs.OUTPUT_KEY)
+    return {name: logs.output_rows(rows, name) for name in logs.OUTPUTS}
 
 
 def output_counts(outputs: dict[str, DataFrame]) -> DataFrame:
@@ -174,35 +183,37 @@ def output_counts(outputs: dict[str, DataFrame]) -> DataFrame:
 def stream_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the log split as a stream over the whole log; rows held by each output."""
     root = work_dir(spark, "stream_log_split")
-    q = start(topic_stream(spark, data_dir, "app_log.parquet"), log_split_batch(f"{root}/out"),
-              f"{root}/checkpoint", available_now=True)
-    q.awaitTermination()
+    run_to_end([start(topic_stream(spark, data_dir, "app_log.parquet"), log_split_batch(f"{root}/out"),
+                      f"{root}/checkpoint")])
     return output_counts(log_split_outputs(spark, f"{root}/out"))
 
 
 # ---------------------------------------------------------------- change routing
 
-def cdc_route_batch(out_dir: str, routes_fn: Callable[[], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """Micro-batch function routing changes; the configuration is re-read every batch."""
+def cdc_route_batch(out_dir: str, routes_fn: Callable[[], DataFrame],
+                    write_facts=None) -> Callable[[DataFrame, int], None]:
+    """Micro-batch function routing changes; the configuration is re-read every batch.
+
+    ``write_facts`` (rows, batch id, writer) says where fact rows go, by default to a table.
+    """
+    store = cdcjobs.dim_store(f"{out_dir}/dims")
+
+    def to_table(facts: DataFrame, batch_id: int, writer: str) -> None:
+        write_batch_partition(facts, f"{out_dir}/facts", batch_id, writer)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        routes = routes_fn()
-        writer = writer_of(batch)
-        raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        routes, writer = routes_fn(), writer_of(batch)
+        # Decoded once; the text of the row images takes no more room than the records.
+        changes = cdc.all_rows(cdc.decode(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        dims = cdc.routed(changes, routes, "dim").dropDuplicates(cdc.RECORD_KEY)
         try:
-            decoded = cdc.decode(raw)
-            changes = cdc.row_changes(decoded)
-            facts = cdc.fact_rows(changes, routes)
-            dims = cdc.routed(changes, routes, "dim").dropDuplicates(["log_partition", "log_offset"])
-            store = cdcjobs.dim_store(f"{out_dir}/dims")
             sinks.write_all({
-                "facts": lambda: write_batch_partition(facts, f"{out_dir}/facts", batch_id, writer),
+                "facts": lambda: (write_facts or to_table)(cdc.fact_rows(changes, routes), batch_id, writer),
                 "dims": lambda: store.write_batch(cdcjobs.store_rows(dims), batch_id, writer),
-                "rejects": lambda: write_batch_partition(
-                    cdc.rejects(decoded), f"{out_dir}/rejects", batch_id, writer),
+                "rejects": lambda: write_batch_partition(cdc.rejected(changes), f"{out_dir}/rejects", batch_id, writer),
             })
         finally:
-            raw.unpersist()
+            changes.unpersist()
 
     return run
 
@@ -233,16 +244,23 @@ def dau_stream_store(path: str) -> sinks.KeyedTable:
     return sinks.KeyedTable(path, ["dt", "mid"], "dt", [
         F.col("ts").asc(), F.col("page_id").asc_nulls_last(),
         F.col("log_partition").asc(), F.col("log_offset").asc(), F.col(sinks.WRITTEN_COL).desc(),
-    ])
+    ], dau.DAU_TYPES | {"log_partition": "int", "log_offset": "bigint"})
+
 
+def decoded_pages(batch: DataFrame) -> DataFrame:
+    """Page rows of a batch of the behaviour log, re-deliveries included."""
+    return logs.page_rows(logs.decode(batch), dedupe=False)
 
-def dau_late_batch(out_dir: str, provinces_fn, users_fn) -> Callable[[DataFrame, int], None]:
-    """Micro-batch function upserting each batch's first entries, enriched from fresh dimensions."""
+
+def dau_late_batch(out_dir: str, provinces_fn, users_fn, pages_of=decoded_pages) -> Callable[[DataFrame, int], None]:
+    """Micro-batch function upserting each batch's first entries, enriched from fresh dimensions.
+
+    ``pages_of`` makes page rows of a batch: by decoding the behaviour log, or from page messages.
+    """
     store = dau_stream_store(f"{out_dir}/dau")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
-        first = dau.first_entries(entries)
+        first = dau.first_entries(logs.session_entries(pages_of(batch)))
         rows = dau.enrich(first, provinces_fn(), users_fn()).select(*dau.DAU_COLUMNS, *STORE_EXTRA)
         store.write_batch(rows, batch_id, writer_of(batch))
 
@@ -326,18 +344,19 @@ def dedup_entries_stream(stream: DataFrame, watermark: str = "24 hours") -> Data
     the watermark passes, and entries behind the watermark are dropped.  Which
     entry of a day is kept depends on arrival order.
     """
-    entries = logs.session_entries(logs.page_rows(logs.decode(stream), dedupe=False))
-    keyed = entries.where(F.col("mid").isNotNull() & F.col("ts").isNotNull()).select(
-        *logs.PAGE_ROW_COLUMNS,
-        utc_date_from_ms(F.col("ts")).alias("dt"),
-        F.timestamp_millis(F.col("ts")).alias("event_time"),
-    )
+    entries = logs.session_entries(logs.page_rows(logs.decode(stream), dedupe=False, also=["arrived_at"]))
+    dt = utc_date_from_ms(F.col("ts"))
+    # A device's clock may run ahead; its entries must not move the watermark past those of others.
+    event_time = F.least(F.timestamp_millis(F.when(dt.isNotNull(), F.col("ts"))), "arrived_at")
+    keyed = entries.where(F.col("mid").isNotNull() & dt.isNotNull()).select(
+        *logs.PAGE_ROW_COLUMNS, dt.alias("dt"), event_time.alias("event_time"))
     return keyed.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["dt", "mid"])
 
 
 def stream_dau_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session entries deduplicated per device and day on the stream, appended to a table."""
     root = work_dir(spark, "stream_dau_dedup")
+    keep_state_on_disk(spark)
     deduped = dedup_entries_stream(topic_stream(spark, data_dir, "app_log.parquet"))
     q = (
         deduped.writeStream.format("parquet").option("path", f"{root}/out")
@@ -384,19 +403,24 @@ def order_wide_batch(out_dir: str, provinces_fn, users_fn) -> Callable[[DataFram
     table = cdcjobs.wide_table(f"{out_dir}/wide")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        header = [c for c in batch.columns if c.startswith("h_")]
-        pairs = batch.select(*[F.col(c).alias(c[2:]) for c in header],
-                             F.struct(*orders.LINE_COLUMNS, "log_offset").alias("line"))
-        enriched = orders.enrich_headers(pairs, provinces_fn(), users_fn())
-        joined = enriched.select(
-            *[F.col(c).alias(f"h_{c}") for c in enriched.columns if c != "line"], "line.*")
-        table.write_batch(orders.wide_columns(joined), batch_id, writer_of(batch))
+        table.write_batch(wide_of_pairs(batch, provinces_fn(), users_fn()), batch_id, writer_of(batch))
 
     return run
 
 
+def wide_of_pairs(pairs: DataFrame, provinces: DataFrame, users: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Wide rows of joined lines and headers, the latter's columns prefixed ``h_``, and the columns ``also``."""
+    header = [c for c in pairs.columns if c.startswith("h_")]
+    rows = pairs.select(*[F.col(c).alias(c[2:]) for c in header],
+                        F.struct(*orders.LINE_COLUMNS, "log_offset", *also).alias("line"))
+    enriched = orders.enrich_headers(rows, provinces, users)
+    return orders.wide_columns(enriched.select(
+        *[F.col(c).alias(f"h_{c}") for c in enriched.columns if c != "line"], "line.*"), also)
+
+
 def _run_order_stream(spark: SparkSession, data_dir: str, root: str) -> sinks.KeyedTable:
     provinces, users = _dims(spark, data_dir, root)
+    keep_state_on_disk(spark)
     q = start(order_join_stream(topic_stream(spark, data_dir, "db_changes.parquet")),
               order_wide_batch(f"{root}/out", provinces, users), f"{root}/checkpoint",
               available_now=True)
