@@ -14,6 +14,7 @@ Session totals are then plain grouped aggregates with map-side combining.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def timeline(views: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     )
     out = v.join(summary, ["mid", "bucket"], "left")
     return out.select(
-        *views.columns, "is_entry",
+        *views.columns, "is_entry", "pos",
         F.coalesce("entry_here", "carried_entry").alias("sess"),
         F.coalesce("next_here", "next_bucket_view").alias("next_view"),
     )
@@ -110,3 +111,29 @@ def page_steps(views: DataFrame, start, end, bucket_ms: int = BUCKET_MS) -> Data
     return steps.groupBy(
         F.col("page_id").alias("source"), F.col("next_view.page_id").alias("target")
     ).agg(F.count("*").alias("value"))
+
+
+def page_lists(views: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """The pages of every session in order, each as a list of one; views without a page are left out."""
+    stays = timeline(views, bucket_ms).where(F.col("sess").isNotNull())
+    ordered = F.array_sort(F.collect_list(F.when(F.col("page_id").isNotNull(), F.struct("pos", "page_id"))))
+    return stays.groupBy("sess").agg(F.transform(ordered, lambda v: F.array(v["page_id"])).alias("pages")).select("pages")
+
+
+def common_sequences(lists: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Sequences of two or more pages that at least ``min_percent`` percent of all sessions follow.
+
+    ``lists`` is a stored table of ``page_lists``, which is read several times.  Other views may
+    lie between the pages.  Prefix projection extends each common sequence by the pages that
+    are common behind it.
+    """
+    long = lists.where(F.size("pages") > 1)
+    total, count = lists.count(), long.count()
+    least = max(-(-total * min_percent // 100), 1)
+    if count < least:
+        return lists.sparkSession.createDataFrame([], "pages array<string>, sessions bigint, share double")
+    # Half a session below the least number, so that no rounding leaves out a sequence just as common.
+    search = PrefixSpan(minSupport=(least - 0.5) / count, maxPatternLength=2**31 - 1, sequenceCol="pages")
+    found = search.findFrequentSequentialPatterns(long).select(F.flatten("sequence").alias("pages"), F.col("freq").alias("sessions"))
+    return found.where((F.size("pages") > 1) & (F.col("sessions") >= least)).withColumn(
+        "share", F.col("sessions") / F.lit(total))

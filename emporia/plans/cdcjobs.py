@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.timefmt import completed_years
-from emporia.operators import cdc, orders
+from emporia.operators import cdc, orders, temporal
 from emporia.plans import inputs
 from emporia.session import work_dir
 from emporia.sources import sinks, tables
@@ -160,3 +160,8 @@ def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity range of every image of every dimension row."""
     return cdc.dim_history(inputs.changes(spark, data_dir), tables.cdc_routes(spark, data_dir))
+
+
+def order_wide_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with the product and buyer attributes valid when they were ordered."""
+    return temporal.order_attributes(inputs.order_wide(spark, data_dir), dim_history(spark, data_dir))

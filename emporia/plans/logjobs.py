@@ -54,6 +54,14 @@ def sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.sessions(views).select(*sessions.SESSION_COLUMNS)
 
 
+def page_sequences(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
+    """Page sequences that many sessions follow, of any length and with detours."""
+    views = inputs.page_rows(spark, data_dir).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    lists, path = sessions.page_lists(views), work_dir(spark, "page_lists")
+    lists.write.parquet(path)
+    return sessions.common_sequences(spark.read.schema(lists.schema).parquet(path), min_percent)
+
+
 def run_log_split(raw: DataFrame, out_dir: str) -> DataFrame:
     """Split one input of behaviour records into six output tables under ``out_dir``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.timefmt import MS_PER_DAY, report_window, utc_date_from_ms
-from emporia.operators import funnels, logs, reports, sessions
+from emporia.operators import audience, funnels, logs, reports, sessions
 from emporia.plans import inputs
 from emporia.session import work_dir
 from emporia.sources import sinks
@@ -181,3 +181,15 @@ def report_uv_window_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "device_sketches")
     store_device_sketches(inputs.page_rows(spark, data_dir, dedupe=False), path)
     return reports.uv_windows(spark.read.schema("devices binary, dt date").parquet(path))
+
+
+def store_audience(pages: DataFrame, wide: DataFrame, path: str) -> None:
+    """Store one summary of each user set per day; a day built again replaces its summaries."""
+    sinks.overwrite_partitions(audience.daily_sketches(pages, wide), path, "dt")
+
+
+def report_audience_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors, buyers, their overlap and returning visitors over 1, 7 and 30 days."""
+    path = work_dir(spark, "audience_sketches")
+    store_audience(inputs.page_rows(spark, data_dir, dedupe=False), inputs.order_wide(spark, data_dir), path)
+    return audience.windows(spark.read.schema(audience.SKETCHES).parquet(path))
