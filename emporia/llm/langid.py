@@ -26,6 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ UNDETERMINED = "und"
 #: Stands before a word in sentencepiece vocabularies.
 MARK = chr(0x2581)
 WORD = re.compile(r"[^\W\d_]+")
-#: Longer words are scored in parts of this many characters.
-WORD_CHARS = 24
+LETTERS = regex.compile(r"\p{L}+")
+#: Words up to this many characters are scored many at a time, longer ones one by one.
+TOGETHER = 24
 #: Labelled texts that the model is fitted to at most.
 TRAINING_TEXTS = 20_000
 #: Probability, before normalisation, of a piece that a language never used.
@@ -81,6 +83,42 @@ def lattice(words: list[str], pieces: dict[str, int]) -> np.ndarray:
     return table
 
 
+def long_spans(word: str, end: int, pieces: dict[str, int], longest: int) -> tuple[list[int], list[int]]:
+    """Starts and piece numbers of the spans of a long word that end at ``end``, as in ``lattice``."""
+    starts, numbers = [], []
+    for start in range(max(0, end - longest), end):
+        number = pieces.get(word[start:end])
+        if not start:
+            number = pieces.get(MARK + word[:end], number)
+        if number is None and end == start + 1:
+            number = 0
+        if number is not None:
+            starts.append(start)
+            numbers.append(number)
+    return starts, numbers
+
+
+def log_forward(word: str, pieces: dict[str, int], logs: np.ndarray) -> np.ndarray:
+    """Log of the summed probability of every prefix of a word of any length: (length + 1, languages)."""
+    total, longest = np.zeros((len(word) + 1, logs.shape[1])), max(map(len, pieces), default=1)
+    for end in range(1, len(word) + 1):
+        starts, numbers = long_spans(word, end, pieces, longest)
+        total[end] = np.logaddexp.reduce(total[starts] + logs[numbers])
+    return total
+
+
+def expected_in_long(word: str, pieces: dict[str, int], logs: np.ndarray, total: np.ndarray) -> None:
+    """Add the posterior uses of each piece in a long word to ``total``, for one language."""
+    alpha, longest = log_forward(word, pieces, logs)[:, 0], max(map(len, pieces), default=1)
+    beta = np.full(len(word) + 1, -np.inf)
+    beta[-1] = -alpha[-1]
+    for end in range(len(word), 0, -1):
+        starts, numbers = long_spans(word, end, pieces, longest)
+        used = logs[numbers, 0] + beta[end]
+        beta[starts] = np.logaddexp(beta[starts], used)
+        np.add.at(total, numbers, np.exp(alpha[starts] + used))
+
+
 def forward(table: np.ndarray, size: int, probs: np.ndarray) -> np.ndarray:
     """Summed probability of every prefix of every word: (length + 1, words, languages)."""
     alpha = np.zeros((size + 1, len(table), probs.shape[1]))
@@ -103,13 +141,21 @@ def expected_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int]
             used = probs[table[found, k], 0] * beta[end, found]
             beta[start, found] += used
             np.add.at(total, table[found, k], used * alpha[start, found])
+    logs = np.log(probs[:-1])
+    for word, count in zip(words, counts):
+        if len(word) > TOGETHER:
+            uses = np.zeros(len(total))
+            expected_in_long(word, pieces, logs, uses)
+            total += count * uses
     return total[:-1]
 
 
 def _by_length(words: list[str], pieces: dict[str, int], block: int = 8192):
+    """Rows, length and lattice of the words of up to ``TOGETHER`` characters, those of one length at a time."""
     groups = defaultdict(list)
     for row, word in enumerate(words):
-        groups[len(word)].append(row)
+        if len(word) <= TOGETHER:
+            groups[len(word)].append(row)
     for size, rows in groups.items():
         for k in range(0, len(rows), block):
             part = rows[k:k + block]
@@ -117,11 +163,11 @@ def _by_length(words: list[str], pieces: dict[str, int], block: int = 8192):
 
 
 def words_of(text: str) -> Iterator[list[str]]:
-    """Lower-case words, long ones in parts, in lists of bounded length."""
+    """Lower-case words of letters alone, in lists of bounded length."""
     for part in slices(text):
         words = WORD.findall(part.lower())
-        if max(map(len, words), default=0) > WORD_CHARS:
-            words = [w[k:k + WORD_CHARS] for w in words for k in range(0, len(w), WORD_CHARS)]
+        if not all(map(str.isalpha, words)):  # numbers such as fractions count as parts of a word there
+            words = [word for found in words for word in LETTERS.findall(found)]
         yield words
 
 
@@ -195,7 +241,7 @@ class LanguageScorer:
     """Scores texts with a model, remembering the words it has scored."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.pieces = model, load_pieces(model.vocabulary)
+        self.model, self.pieces, self.logs = model, load_pieces(model.vocabulary), np.log(model.probs[:-1])
         self.rows: dict[str, int] = {}
         self.scores = np.empty((MEMO_ENTRIES, len(model.languages)), np.float32)
 
@@ -207,6 +253,9 @@ class LanguageScorer:
         first = len(self.rows)
         for rows, size, table in _by_length(words, self.pieces):
             self.scores[np.array(rows) + first] = np.log(forward(table, size, self.model.probs)[-1])
+        for row, word in enumerate(words, first):
+            if len(word) > TOGETHER:
+                self.scores[row] = log_forward(word, self.pieces, self.logs)[-1]
         self.rows.update(zip(words, range(first, first + len(words)), strict=True))
 
     def add_up(self, texts: list[list[str]]) -> np.ndarray:

@@ -5,10 +5,11 @@ and its check (octets, Luhn digit, number of digits) are always found.  High-rec
 generators then propose more, overlapping spans: masked addresses such as ``name (at)
 host (dot) com`` and numbers in other layouts.  Boosted trees judge them by format and
 context.  They learn from the corpus itself: spans that pass the fixed formats are
-examples, and so are near misses, the same spans with one part spoilt.  Whether a span
-starts with the plus sign that the phone format asks for is hidden from the trees.  For
-each kind the lowest score that keeps precision on held-out examples is the threshold;
-candidates above it are added where no better span lies.
+examples, as they stand and in another layout (masked, regrouped, without the country
+code), and so are near misses of both.  Whether a span starts with the plus sign that the
+phone format asks for is hidden from the trees.  For each kind the lowest score that keeps
+precision on held-out examples is the threshold; candidates above it are added where no
+better span lies.
 
 All scans are linear in the text.  A null or empty text has no spans.  Without examples in
 the corpus nothing is added to the fixed formats.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -39,7 +41,6 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MASKED = re.compile(r"[ ]?(?:@|[\[({]\s?at\s?[\])}])[ ]?", re.I)
-MASKED_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
 MASKED_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:(?:\.|[ ]?[\[({]\s?dot\s?[\])}][ ]?)[A-Za-z0-9-]+)+", re.I)
 LAYOUT = re.compile(r"(?<![\w.+])[+(]{0,2}[0-9](?:[ ().\-/]{0,3}[0-9]){6,19}(?![\w])")
 CONTEXT = re.compile(r"phone|call|tel|fax|mobile|mail|contact|card|visa|pay|\bip\b|host|server|addr", re.I)
@@ -59,7 +60,7 @@ def luhn(digits: str) -> bool:
 def valid(kind: int, span: str) -> bool:
     """The check that a match of a fixed format must pass."""
     if kind == IP:
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in span.split("."))
+        return all(len(short := part.lstrip("0")) <= 3 and int(short or 0) <= 255 for part in span.split("."))
     digits = re.sub(r"[^0-9]", "", span)
     if kind == CARD:
         return 14 <= len(digits) <= 19 and luhn(digits)
@@ -88,14 +89,18 @@ def candidates(text: str) -> list[Span]:
     """Spans that might be personal data; they may overlap, also with the fixed formats."""
     found: list[Span] = []
     if "@" in text or "at" in text:
+        free = 0
         for match in MASKED.finditer(text):
-            before = MASKED_LOCAL.search(text[max(0, match.start() - 64):match.start()])
-            after = MASKED_DOMAIN.match(text[match.end():match.end() + 128])
-            if before and after:
-                found.append((match.start() - len(before[0]), EMAIL, match.end() + after.end()))
+            start = match.start()
+            while start > free and text[start - 1] in LOCAL:
+                start -= 1
+            free = match.end()
+            if start < match.start() and (after := MASKED_DOMAIN.match(text, free)):
+                found.append((start, EMAIL, after.end()))
     for match in LAYOUT.finditer(text):
         n_digits = sum(c.isdigit() for c in match[0])
-        kinds = [IP] * (match[0].count(".") == 3) + [CARD] * (n_digits >= 13) + [PHONE] * (8 <= n_digits <= 15)
+        dotted = match[0].count(".") == 3  # as octets are, which is no layout of phone numbers
+        kinds = [IP] * dotted + [CARD] * (n_digits >= 13) + [PHONE] * (8 <= n_digits <= 15 and not dotted)
         found.extend((match.start(), kind, match.end()) for kind in kinds)
     return found
 
@@ -104,12 +109,14 @@ def features(span: str, kind: int, before: str, after: str) -> list[float]:
     """Format and context of a candidate as numbers."""
     plain = re.sub(r"\s?[\[({]\s?(?:at)\s?[\])}]\s?", "@", re.sub(r"\s?[\[({]\s?(?:dot)\s?[\])}]\s?", ".", span, flags=re.I),
                    flags=re.I).replace(" @ ", "@").lstrip("+")
-    groups = re.findall(r"[0-9]+", plain)
-    digits = "".join(groups)
+    groups = re.findall(r"[0-9]+", plain) if kind != EMAIL else []
+    digits = "".join(groups) if kind != IP else ""  # an octet may have one to three
     domain = plain.partition("@")[2]
     return [kind, len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
             float(len(digits) > 1 and luhn(digits)), max((min(int(g[:9]), 999) for g in groups), default=0),
+            float(any(len(g) < 4 and int(g) > 255 for g in groups)), float(len(groups[0]) if groups else 0),
             len(plain) - len(digits), domain.count("."), len(domain.rpartition(".")[2]), len(plain.partition("@")[0]),
+            float(domain.rpartition(".")[2].isalpha()),
             float(plain.count("(") == plain.count(")")), float(bool(CONTEXT.search(before))),
             float(before[-1:].isalnum()), float(after[:1].isalnum())]
 
@@ -125,6 +132,24 @@ def spoilt(span: str, kind: int) -> str:
     return span[:len(span) // 2]
 
 
+def relaid(span: str, kind: int, choice: int) -> tuple[str, str]:
+    """The span in a layout that the fixed formats do not know, and a near miss in such a layout."""
+    digits = re.sub(r"[^0-9]", "", span)
+    pick = lambda *layouts: layouts[choice % len(layouts)]
+    if kind == EMAIL:
+        name = span.partition("@")[0]
+        return pick(span.replace("@", " (at) ").replace(".", " (dot) "), span.replace("@", " [at] ").replace(".", " [dot] "),
+                    span.replace("@", " (at) "), span.replace("@", " @ ")), f"{name} @ {choice % 90 + 1}.{choice % 7}0"
+    if kind == IP:
+        return span.replace(".", " . "), re.sub(r"[0-9]+$", "999", span).replace(".", " . ")
+    if kind == CARD:
+        grouped = lambda d: pick(".", "/", " - ").join(d[k:k + 4] for k in range(0, len(d), 4))
+        return grouped(digits), grouped(spoilt(digits, CARD))
+    a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
+    return (pick(f"{a}-{b}-{c}", f"({a}) {b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"{a}/{b}-{c}"),
+            pick(f"{c}-{a[:2]}-{b[:2]}", digits[-10:], f"{c}.{b}{a}", f"{c}-{a[:2]}-{b[:2]} {a[:2]}", f"{a[:1]} {b}{a} {c[:2]}"))
+
+
 @dataclass(frozen=True)
 class SpanJudge:
     """Boosted trees as nested (feature, threshold, left, right) tuples with leaf values, and thresholds by kind."""
@@ -176,16 +201,18 @@ def train(docs: DataFrame, examples: int = EXAMPLES) -> SpanJudge:
         collect, "kind bigint, span string, place bigint, near bigint, before string, after string")
     once = found.groupBy("kind", "span", "place").agg(F.min(F.struct("near", "before", "after")).alias("at"))
     ranked = once.withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy("place", "span")))
-    spans = ranked.where(F.col("rank") <= most).orderBy("kind", "rank").select("kind", "span", "at.before", "at.after")
+    spans = ranked.where(F.col("rank") <= most).orderBy("kind", "rank").select(
+        "kind", "span", "place", "at.before", "at.after")
     sample = pd.DataFrame(
         [(list(map(float, features(text, r.kind, r.before, r.after))), label, r.span)
-         for r in spans.collect() for text, label in ((r.span, 1.0), (spoilt(r.span, r.kind), 0.0))],
+         for r in spans.collect() for text, label in zip(
+             (r.span, spoilt(r.span, r.kind), *relaid(r.span, r.kind, r.place)), (1.0, 0.0, 1.0, 0.0))],
         columns=["x", "label", "span"])
     held = sample.span.map(lambda s: hashlib.md5(s.encode()).digest()[0] % 4 == 0)
     if held.all() or not held.any():
         return SpanJudge()
     rows = docs.sparkSession.createDataFrame(sample[~held][["x", "label"]], "x array<double>, label double")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(
+    model = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.3, seed=1).fit(
         rows.select(array_to_vector("x").alias("features"), "label").coalesce(1))
 
     def plain(node):
@@ -213,20 +240,41 @@ def find_spans(text: str | None, judge: SpanJudge) -> tuple[list[Span], list[Spa
     """The spans of the fixed formats, and all spans with those that the trees add."""
     text = text or ""
     fixed = fixed_spans(text)
-    scored = []
+    scored, taken = [], Stretches()
+    for start, _, end in fixed:
+        taken.join(start, end)
     for start, kind, end in candidates(text) if judge.trees else ():
-        if not any(a < end and start < z for a, _, z in fixed):
+        if taken.are_free(start, end):
             row = features(text[start:end], kind, text[max(0, start - NEARBY):start], text[end:end + NEARBY])
             score = judge.score(row)
             if score >= judge.thresholds[kind]:
                 scored.append((-score, start, kind, end))
     added: list[Span] = []
     for _, start, kind, end in sorted(scored):
-        if not any(a < end and start < z for a, _, z in added):
+        if taken.are_free(start, end):
+            taken.join(start, end)
             added.append((start, kind, end))
     return fixed, sorted([*fixed, *added])
 
 
+class Stretches:
+    """Stretches of a text that are taken, in order and apart from each other."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def are_free(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+    def join(self, start: int, end: int) -> None:
+        first, last = bisect_right(self.ends, start), bisect_left(self.starts, end)
+        if first < last:
+            start, end = min(start, self.starts[first]), max(end, self.ends[last - 1])
+        self.starts[first:last], self.ends[first:last] = [start], [end]
+
+
 def span_text(spans: list[Span]) -> str:
     """Spans as kind:start:end in code points, comma-joined."""
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
