@@ -8,6 +8,8 @@ folder, so that a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may repeat or be missing, so rows go by numbers of their own.  These are stored with
     the rows, because Spark may number them differently when it reads the input again.
     """
-    stored = work_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    stored, row = work_dir(spark, "numbered"), f"_row_{uuid.uuid4().hex}"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(stored)
     rows = spark.read.parquet(stored)
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    found = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").drop(row)
 
 
 def drop_leaked_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
