@@ -139,7 +139,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     keyed = distinct.where("first is not null").select(
         "first", "fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("at")).select("*", "at.*").drop("at")
     blocks = comparison_blocks(keyed, ["table", "key"], "fingerprint", CHUNK).select("block", "first", "fingerprint")
-    links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a bigint, b bigint").distinct()
+    # Comparing takes far longer than the few bytes of a block suggest, hence a fixed number of
+    # partitions; and the links are stored, because the components are found by reading them often.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.repartition(spread, "block").sortWithinPartitions("block").mapInArrow(link, "a bigint, b bigint").write.parquet(
+        f"{stored}_links")
+    links = spark.read.schema("a bigint, b bigint").parquet(f"{stored}_links").distinct()
     components = connected_components(links).withColumnRenamed("node", "first")
     named = distinct.join(components, "first", "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id"))
