@@ -114,7 +114,7 @@ def token_index(wide: DataFrame) -> DataFrame:
     )
 
 
-def _requests(requests: DataFrame) -> DataFrame:
+def requested(requests: DataFrame) -> DataFrame:
     """Requests with their ``day`` (null unless exactly yyyy-MM-dd) and token set ``q``."""
     valid_day = F.col("search_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return requests.select(
@@ -151,7 +151,7 @@ def search_batch(requests: DataFrame, wide: DataFrame) -> DataFrame:
 
     ``requests`` has search_id, search_date, keyword, page_no, page_size, stat_field.
     """
-    out = _answers(_requests(requests), wide, {
+    out = _answers(requested(requests), wide, {
         "total": F.count("*"), "amount": F.sum("split_total_amount"),
     }).select(
         "search_id", "page_no", "page_size",
@@ -191,7 +191,7 @@ def stats_batch(requests: DataFrame, wide: DataFrame) -> DataFrame:
             F.lit(groups[n][0]).alias("label"), F.coalesce(f"{n}_lines", F.lit(0)).alias("lines"),
             F.coalesce(F.col(f"{n}_amount"), F.lit(0)).cast(AMOUNT).alias("amount")) for n in names])
 
-    asked = _requests(requests).where(F.col("stat_field").isin("gender", "age"))
+    asked = requested(requests).where(F.col("stat_field").isin("gender", "age"))
     genders = F.filter(labelled(["female", "other"]), lambda g: g["lines"] > 0)
     rows = F.when(F.col("stat_field") == "gender", genders).otherwise(labelled(["band1", "band2", "band3"]))
     return _answers(asked, wide, measures).select("search_id", F.explode(rows).alias("row")).select(

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import search
+from emporia.operators import ranking, search
 from emporia.plans import inputs
-from emporia.sources import tables
+from emporia.session import work_dir
+from emporia.sources import sinks, tables
 
 DEFAULT_DAY = dt.date(2025, 3, 15)
 DEFAULT_KEYWORD = "青岚 手机"
@@ -70,3 +71,20 @@ def item_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by gender or age band for the whole table of search requests."""
     return search.stats_batch(tables.item_searches(spark, data_dir),
                               inputs.order_wide(spark, data_dir))
+
+
+def store_index(wide: DataFrame, path: str) -> None:
+    """Store the search index of order lines by day; days built again are replaced."""
+    postings = ranking.postings(wide).repartition("create_date", "part")
+    postings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "create_date", "part").parquet(f"{path}/postings")
+    sinks.overwrite_partitions(ranking.lines(wide).hint("rebalance", "create_date"), f"{path}/lines", "create_date")
+
+
+def item_search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every search request with the lines of its page, most relevant first, from a stored index."""
+    path = work_dir(spark, "search_index")
+    wide = inputs.order_wide(spark, data_dir).select("create_date", "create_time", "detail_id", "sku_name")
+    wide.write.parquet(f"{path}/sold")  # both parts of the index are cut from it
+    store_index(spark.read.schema(wide.schema).parquet(f"{path}/sold"), path)
+    return ranking.answer(tables.item_searches(spark, data_dir), *ranking.read_index(spark, path))
