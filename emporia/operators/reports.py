@@ -9,7 +9,7 @@ a generated frame of the window's dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.timefmt import utc_date_from_ms
@@ -45,6 +45,11 @@ def uv_daily(pages: DataFrame, start, days: int) -> DataFrame:
     )
 
 
+def _device() -> Column:
+    """The device as sketches take it: they leave out empty texts, so it gets a first character."""
+    return F.concat(F.lit("m"), F.col("mid"))
+
+
 def uv_daily_approx(pages: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct devices per day with a mergeable HLL sketch.
 
@@ -55,7 +60,7 @@ def uv_daily_approx(pages: DataFrame, lg_k: int = 14) -> DataFrame:
     """
     dated = pages.where(F.col("mid").isNotNull()).withColumn("dt", utc_date_from_ms(F.col("ts")))
     return dated.where(F.col("dt").isNotNull()).groupBy("dt").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_k)).cast("double").alias("uv_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(_device(), lg_k)).cast("double").alias("uv_estimate")
     )
 
 
@@ -63,7 +68,7 @@ def device_sketches(pages: DataFrame, lg_k: int = 14) -> DataFrame:
     """One mergeable sketch of the distinct devices per day."""
     dated = pages.where(F.col("mid").isNotNull()).withColumn("dt", utc_date_from_ms(F.col("ts")))
     return dated.where(F.col("dt").isNotNull()).groupBy("dt").agg(
-        F.hll_sketch_agg("mid", lg_k).alias("devices"))
+        F.hll_sketch_agg(_device(), lg_k).alias("devices"))
 
 
 def uv_windows(sketches: DataFrame, lengths: tuple[int, ...] = (1, 7, 30)) -> DataFrame:

@@ -9,7 +9,7 @@ load that runs again finds nothing left to change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators import cdc, dau, logs, orders
@@ -88,11 +88,16 @@ def day_sizes(table: sinks.KeyedTable, spark: SparkSession, name: str) -> DataFr
     ).select(F.lit(name).alias("table_name"), "dt", "rows_before", "rows_after")
 
 
+def _early(cut: str) -> Column:
+    """Whether a record arrived before ``cut``; one without a time of arrival did not."""
+    return F.coalesce(F.col("arrived_at") < F.lit(cut).cast("timestamp"), F.lit(False))
+
+
 def load_new(spark: SparkSession, data_dir: str, active: sinks.KeyedTable, wide: sinks.KeyedTable,
              cut: str, load: int) -> None:
     """Bring both tables up to date with the records that arrived from ``cut`` on."""
     log, changes = tables.app_log(spark, data_dir), tables.db_changes(spark, data_dir)
-    late = F.col("arrived_at") >= F.lit(cut).cast("timestamp")
+    late = ~_early(cut)
     provinces, users = tables.base_province(spark, data_dir), current_users(changes, tables.cdc_routes(spark, data_dir))
     entries = dau.enrich(earlier_entries(first_entries(log.where(late)), rows_held(active, spark)), provinces, users)
     lines = changed_lines(changes.where(late), changes, rows_held(wide, spark), provinces, users)
@@ -111,7 +116,7 @@ def tables_incremental(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CU
     active = loaded_table(f"{root}/dau", ["dt", "mid"], "dt")
     wide = loaded_table(f"{root}/order_wide", ["detail_id"], "create_date")
 
-    early = F.col("arrived_at") < F.lit(cut).cast("timestamp")
+    early = _early(cut)
     log, raw = (t(spark, data_dir).where(early) for t in (tables.app_log, tables.db_changes))
     provinces, users = tables.base_province(spark, data_dir), current_users(raw, tables.cdc_routes(spark, data_dir))
     changes = cdc.row_changes(cdc.decode(raw), ["order_info", "order_detail"])

@@ -10,6 +10,7 @@ session's warehouse folder and register it as the checkpoint folder.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,12 @@ def build_session(master: str = "local[*]", app_name: str = "emporia",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, choosing one only when none is configured."""
+    """The shared checkpoint folder; without a setting, one below the warehouse in local mode and an error on a cluster."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]

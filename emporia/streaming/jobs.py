@@ -76,9 +76,9 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
           available_now: bool = False, interval: str = TRIGGER_INTERVAL,
-          name: str | None = None) -> StreamingQuery:
+          name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Start ``batch_fn`` over ``stream`` with a checkpoint; every 5 s unless ``available_now``."""
-    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(batch_fn).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -130,8 +130,8 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, writer: str,
     )
 
 
-def read_outputs(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
-    """One row per key of a batch-partitioned output (empty when nothing was written)."""
+def read_outputs(spark: SparkSession, path: str, schema, keys: list[str] | None) -> DataFrame:
+    """One row per key of a batch-partitioned output, or all rows without keys (empty when nothing was written)."""
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
     full = StructType([*schema.fields, StructField(sinks.WRITER_COL, StringType()),
@@ -142,7 +142,8 @@ def read_outputs(spark: SparkSession, path: str, schema, keys: list[str]) -> Dat
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
-    return rows.drop(sinks.WRITER_COL, sinks.BATCH_COL).dropDuplicates(keys)
+    rows = rows.drop(sinks.WRITER_COL, sinks.BATCH_COL)
+    return rows if keys is None else rows.dropDuplicates(keys)
 
 
 def _empty_topic(spark: SparkSession) -> DataFrame:
@@ -297,46 +298,6 @@ def stream_dau_late(spark: SparkSession, data_dir: str) -> DataFrame:
     return dau_stream_store(f"{root}/out/dau").current(spark).select(*dau.DAU_COLUMNS)
 
 
-def dau_by_hour_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch function keeping first entries and the hourly counts of touched days."""
-    store = dau_stream_store(f"{out_dir}/first")
-    counts_path = f"{out_dir}/counts"
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        entries = logs.session_entries(logs.page_rows(logs.decode(batch), dedupe=False))
-        first = dau.first_entries(entries, payload=[]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write_batch(first.select("dt", "mid", "ts", "page_id", "hr", *STORE_EXTRA),
-                              batch_id, writer_of(batch))
-            days = [r["dt"] for r in first.select("dt").distinct().collect()]
-        finally:
-            first.unpersist()
-        if not days:
-            return
-        counts = store.current(spark).where(F.col("dt").isin(days)).groupBy("dt", "hr").agg(
-            F.count("*").cast("bigint").alias("devices")
-        )
-        sinks.overwrite_partitions(counts, counts_path, "dt")
-
-    return run
-
-
-def stream_dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newly active devices per day and hour, updated every micro-batch."""
-    root = work_dir(spark, "stream_dau_by_hour")
-    q = start(topic_stream(spark, data_dir, "app_log.parquet"), dau_by_hour_batch(f"{root}/out"),
-              f"{root}/checkpoint", available_now=True)
-    q.awaitTermination()
-    try:
-        return spark.read.schema("hr string, devices bigint, dt date").parquet(
-            f"{root}/out/counts").select("dt", "hr", "devices")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], "dt date, hr string, devices bigint")
-
-
 def dedup_entries_stream(stream: DataFrame, watermark: str = "24 hours") -> DataFrame:
     """Session entries deduplicated per (dt, mid) under an event-time watermark.
 

@@ -10,7 +10,7 @@ from collections import Counter
 from emporia.operators import dau, logs
 from emporia.plans import cdcjobs, inputs
 from emporia.sources import tables
-from emporia.streaming import jobs
+from emporia.streaming import hourly, jobs
 from helpers import common, ms, topic
 
 
@@ -72,9 +72,11 @@ def test_hourly_counts_follow_moved_devices(spark, sf0001, scratch):
     raw = tables.read_table(spark, sf0001, "app_log")
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     _write_chunks(raw, src, 3, F.col("log_offset").desc())
-    q = jobs.start(_stream(spark, src), jobs.dau_by_hour_batch(out), ck, available_now=True)
-    q.awaitTermination()
-    got = spark.read.parquet(f"{out}/counts").select("dt", "hr", "devices")
+    for _ in range(2):  # a restart finds nothing new
+        q = jobs.start(hourly.corrections(_stream(spark, src)), hourly.corrections_batch(out), ck, available_now=True,
+                       output_mode="update")
+        q.awaitTermination()
+    got = hourly.counts(spark, out)
     want = inputs.first_entries(spark, sf0001, payload=[]).groupBy("dt", "hr").agg(
         F.count("*").cast("bigint").alias("devices"))
     assert _bag(got) == _bag(want)
@@ -145,3 +147,16 @@ def test_backfill_adds_only_what_the_stream_missed(spark, sf0001, scratch):
         jobs.backfill_orders(table, wide)
     assert table.stored(spark).count() == wide.count()
     assert _bag(table.current(spark).select("detail_id")) == _bag(wide.select("detail_id"))
+
+
+def test_an_earlier_entry_moves_its_device_to_another_hour(spark, scratch):
+    def entry(mid, hour, minute=0):
+        return {"common": common(mid), "page": {"page_id": "home"}, "ts": ms(2025, 3, 15, hour, minute)}
+
+    steps = [([entry("a", 10), entry("b", 10), entry("a", 11)], {"10": 2}), ([entry("a", 9)], {"09": 1, "10": 1}),
+             ([entry("a", 9, 30), entry("b", 12)], {"09": 1, "10": 1}), ([entry("b", 9, 59), entry("c", 9)], {"09": 3})]
+    for number, (records, expected) in enumerate(steps):
+        topic(spark, records, start_offset=10 * number).coalesce(1).write.parquet(f"{scratch}/src/part={number}")
+        jobs.start(hourly.corrections(_stream(spark, f"{scratch}/src")), hourly.corrections_batch(f"{scratch}/out"),
+                   f"{scratch}/ck", available_now=True, output_mode="update").awaitTermination()
+        assert {r.hr: r.devices for r in hourly.counts(spark, f"{scratch}/out").collect()} == expected
