@@ -96,37 +96,30 @@ def dau_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the batch-by-batch DAU and wide-order tables to one row per key.
+    """Compact the batch-by-batch DAU and wide-order tables to one row per key, in place.
 
-    Both tables are written in two batches that overlap (as a stream and a
-    replay leave them), then each is rewritten into a new table holding one
-    current row per key in every date partition.  Returns per table and date
-    the stored rows before and after compaction and the distinct keys.
+    Both tables are written in two batches, the first before user and province attributes
+    were known, so that every row has an outdated version.  Returns per table and date the
+    rows that readers met before and after compaction, and the distinct keys.
     """
     from emporia.plans.cdcjobs import wide_table
 
-    root = work_dir(spark, "compact")
-    out = []
-    dau_rows = inputs.dau_rows(spark, data_dir)
-    wide_rows = inputs.order_wide(spark, data_dir)
-    for name, table, rows, date_col, key in [
-        ("dau", dau_store(f"{root}/dau"), dau_rows, "dt", F.col("mid")),
-        ("order_wide", wide_table(f"{root}/order_wide"), wide_rows, "create_date",
-         F.col("detail_id").cast("string")),
+    root, out = work_dir(spark, "compact"), []
+    checkpoint_root(spark)
+    for name, table, rows, key in [
+        ("dau", dau_store(f"{root}/dau"), inputs.dau_rows(spark, data_dir), "mid"),
+        ("order_wide", wide_table(f"{root}/order_wide"), inputs.order_wide(spark, data_dir), "detail_id"),
     ]:
-        table.write_batch(rows, 1)
+        day = F.col(table.partition_col)
+        bare = {c: F.lit(None).cast(t) for c, t in rows.dtypes if c.startswith(("user_gender", "user_age", "province_name"))}
+        table.write_batch(rows.withColumns(bare), 1)
         table.write_batch(rows, 2)
-        compacted = table.compact_to(spark, f"{root}/{name}_compacted")
-        before = table.stored(spark).groupBy(F.col(date_col).alias("dt")).agg(
-            F.count("*").alias("stored_before")
-        )
-        after = compacted.stored(spark).groupBy(F.col(date_col).alias("dt")).agg(
-            F.count("*").alias("stored_after"), F.count_distinct(key).alias("keys")
-        )
-        out.append(before.join(after, "dt", "full_outer").select(
-            F.lit(name).alias("table_name"), "dt",
-            F.coalesce("stored_before", F.lit(0)).cast("bigint").alias("stored_before"),
-            F.coalesce("stored_after", F.lit(0)).cast("bigint").alias("stored_after"),
-            F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
-        ))
+        before = table.live(spark).groupBy(day.alias("dt")).agg(F.count("*").alias("stored_before")).checkpoint()
+        span = before.agg(F.min("dt"), F.max("dt")).first()
+        if span[0] is not None:
+            table.compact(spark, tuple(span))
+        after = table.live(spark).groupBy(day.alias("dt")).agg(
+            F.count("*").alias("stored_after"), F.count_distinct(key).alias("keys"))
+        out.append(before.join(after, "dt", "full_outer").select(F.lit(name).alias("table_name"), "dt", *[
+            F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stored_before", "stored_after", "keys")]))
     return out[0].unionByName(out[1])

@@ -6,8 +6,8 @@ partition overwrite: replaying a batch replaces exactly what that batch wrote,
 and a write costs only the batch's size.  A stream's writer is the id in its
 checkpoint, so a stream started afresh on an old table, or a backfill, never
 replaces rows of another writer.  Readers pick one row per key (earliest or
-latest by a declared order); a separate compaction job rewrites a table into
-one current row per key.
+latest by a declared order); compaction replaces the versions of closed dates by
+one current row per key while writers go on.
 
 Append-only tables keep every copy.  Topic folders hold serialised messages,
 one sub-folder per topic, and stand in for a message broker in tests.
@@ -21,10 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emporia.session import checkpoint_root
+
 WRITER_COL = "writer"
 BATCH_COL = "batch_id"
 WRITTEN_COL = "written_at"
 REMOVED_COL = "removed"
+# Writer of the batches that replace others.
+COMPACTED = "compacted"
 
 
 class KeyedTable:
@@ -87,24 +91,53 @@ class KeyedTable:
         ``dates`` (first, last) keeps the keys that now lie on these dates.  Only
         these partitions are read, and those near enough to hold other versions.
         """
-        rows = self.stored(spark)
-        day = F.col(self.partition_col)
+        best = self._winners(spark, dates).drop(WRITER_COL, BATCH_COL, WRITTEN_COL)
+        return best.where(~F.coalesce(REMOVED_COL, F.lit(False))).drop(REMOVED_COL) if self.types else best
+
+    def _winners(self, spark: SparkSession, dates: tuple | None) -> DataFrame:
+        rows, day = self.live(spark), F.col(self.partition_col)
         if dates is not None:
             first, last = (F.lit(d).cast("date") for d in dates)
             rows = rows.where(day.between(F.date_sub(first, self.moves_days),
                                           F.date_add(last, self.moves_days)))
         w = Window.partitionBy(*self.keys).orderBy(*self.winner)
-        best = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop(
-            "_rn", WRITER_COL, BATCH_COL, WRITTEN_COL)
-        if self.types:
-            best = best.where(~F.coalesce(REMOVED_COL, F.lit(False))).drop(REMOVED_COL)
+        best = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
         return best if dates is None else best.where(day.between(first, last))
 
-    def compact_to(self, spark: SparkSession, path: str) -> "KeyedTable":
-        """Rewrite the current rows into a new table at ``path`` as batch 0."""
-        target = KeyedTable(path, self.keys, self.partition_col, self.winner, self.types, self.moves_days)
-        target.write_batch(self.current(spark), 0)
-        return target
+    def live(self, spark: SparkSession) -> DataFrame:
+        """The stored versions that no compaction has replaced; the others' partitions are not read."""
+        rows = self.stored(spark)
+        schema = f"day date, {WRITER_COL} string, {BATCH_COL} bigint"
+        try:
+            notes = spark.read.schema(schema).parquet(f"{self.path}_replaced")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return rows
+        replaced = notes.groupBy("day", WRITER_COL).agg(F.max(BATCH_COL).alias("last")).collect()
+        # One entry per compacted date and writer, compared with partition columns alone.
+        name = lambda day, writer: F.concat_ws(" ", F.coalesce(day.cast("string"), F.lit("")), writer)
+        last = F.create_map(*[x for r in replaced for x in (name(F.lit(r.day), F.lit(r[WRITER_COL])), F.lit(r.last))])
+        held = F.try_element_at(last, name(F.col(self.partition_col), F.col(WRITER_COL)))
+        return rows.where(F.coalesce(F.col(BATCH_COL) > held, F.lit(True)))
+
+    def compact(self, spark: SparkSession, dates: tuple) -> None:
+        """Replace the versions stored for ``dates`` (first, last) by one current row per key, in place.
+
+        Meant for dates that are closed, while streams go on writing.  The current rows are
+        written as one more batch; only then a note beside the table tells readers which
+        batches they replace.  So a compaction that stops half-way changes nothing, and
+        batches written later count as before.  Replaced files stay until the table's owner
+        removes them.  Needs a table partitioned by date.
+        """
+        checkpoint_root(spark)
+        day = F.col(self.partition_col)
+        seen = self.live(spark).where(day.between(*[F.lit(d).cast("date") for d in dates])).groupBy(
+            day.alias("day"), WRITER_COL).agg(F.max(BATCH_COL).alias(BATCH_COL)).checkpoint()
+        number = 1 + (self.stored(spark).where(F.col(WRITER_COL) == COMPACTED).agg(F.max(BATCH_COL)).first()[0] or 0)
+        # The new batch is made from the table it is written to; a checkpoint cuts that tie.
+        self.write_batch(self._winners(spark, dates).drop(WRITER_COL, BATCH_COL, WRITTEN_COL).checkpoint(), number, COMPACTED)
+        seen.write.mode("append").parquet(f"{self.path}_replaced")
 
 
 def copies_per_key(stored: DataFrame, date_col: str, key: str) -> DataFrame:

@@ -160,3 +160,33 @@ def test_an_earlier_entry_moves_its_device_to_another_hour(spark, scratch):
         jobs.start(hourly.corrections(_stream(spark, f"{scratch}/src")), hourly.corrections_batch(f"{scratch}/out"),
                    f"{scratch}/ck", available_now=True, output_mode="update").awaitTermination()
         assert {r.hr: r.devices for r in hourly.counts(spark, f"{scratch}/out").collect()} == expected
+
+
+def test_compaction_between_two_runs_of_a_stream(spark, sf0001, scratch):
+    def entry(mid, day, hour):
+        return {"common": common(mid), "page": {"page_id": "home"}, "ts": ms(2025, 3, day, hour)}
+
+    batch = jobs.dau_late_batch(f"{scratch}/out", lambda: tables.base_province(spark, sf0001), lambda: inputs.users(spark, sf0001))
+    table = jobs.dau_stream_store(f"{scratch}/out/dau")
+
+    def deliver(number, records):
+        topic(spark, records, start_offset=10 * number).coalesce(1).write.parquet(f"{scratch}/src/part={number}")
+        jobs.start(_stream(spark, f"{scratch}/src"), batch, f"{scratch}/ck", available_now=True).awaitTermination()
+
+    def hours():
+        return sorted((str(r.dt), r.mid, r.hr) for r in table.current(spark).collect())
+
+    deliver(1, [entry("a", 1, 9), entry("b", 1, 9), entry("a", 2, 9)])
+    deliver(2, [entry("a", 1, 8), entry("b", 1, 10), entry("b", 2, 7)])
+    before, stored = hours(), table.stored(spark).count()
+    table.compact(spark, ("2025-03-01", "2025-03-01"))
+    assert hours() == before
+    assert table.live(spark).groupBy("dt").count().orderBy("dt").collect()[0]["count"] == 2
+    assert table.stored(spark).count() == stored + 2  # replaced files stay
+    deliver(3, [entry("b", 1, 6), entry("c", 1, 5), entry("a", 1, 23)])
+    assert hours() == [("2025-03-01", "a", "08"), ("2025-03-01", "b", "06"), ("2025-03-01", "c", "05"),
+                       ("2025-03-02", "a", "09"), ("2025-03-02", "b", "07")]
+    table.compact(spark, ("2025-03-01", "2025-03-02"))
+    assert len(hours()) == table.live(spark).count() == 5
+    plan = table.live(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "try_element_at" in plan.split("PartitionFilters")[1].split("PushedFilters")[0] or "element_at" in plan
