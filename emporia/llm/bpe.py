@@ -21,6 +21,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -203,11 +204,16 @@ def codec(path: str) -> TextCodec:
 
 
 def encoded(text: Column, tokenizer_path: str) -> Column:
-    """The ids of a text column as an array."""
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    """The ids of a text column as an array.
+
+    They go to Arrow as one run of numbers; as Python objects they would take many times the room.
+    """
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
         to = codec(tokenizer_path)
-        return pd.Series([np.frombuffer(to.encode(t or ""), "<i4") for t in texts], dtype=object)
+        found = [to.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *(len(part) // 4 for part in found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
     return ids(text)
 
