@@ -77,10 +77,23 @@ def get(v: Column, path: str, type_: str = "string") -> Column:
     value = F.try_variant_get(v, path, type_)
     if type_.split("(")[0] not in NUMBER_TYPES:
         return value
-    text = F.try_variant_get(v, path, "string")
+    return number(F.try_variant_get(v, path, "string"), value)
+
+
+def number(text: Column, value: Column) -> Column:
+    """``value``, a field read as a number, unless its ``text`` shows that it is none."""
     return F.when((text == F.trim(text)) & ~text.isin("true", "false"), value)
 
 
+def get_typed(v: Column, type_: str, path: str = "$") -> Column:
+    """Many fields in one pass: the value at ``path`` as a struct, or an array of structs, of type ``type_``.
+
+    A field that is absent or does not convert is null, as is a struct where there is no
+    object.  Numbers are read as text and as numbers, and then joined by :func:`number`.
+    """
+    return F.try_variant_get(v, path, type_)
+
+
 def get_variant(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
@@ -93,8 +106,8 @@ def is_present(v: Column, path: str) -> Column:
 
 def is_object(v: Column, path: str) -> Column:
     """The field exists and holds a JSON object."""
-    sub = get_variant(v, path)
-    return F.coalesce(sub.isNotNull() & F.schema_of_variant(sub).startswith("OBJECT"), F.lit(False))
+    # Only an object converts to a struct; one without fields copies nothing.
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
 def get_array(v: Column, path: str) -> Column:

@@ -69,7 +69,7 @@ def run_log_split(raw: DataFrame, out_dir: str) -> DataFrame:
     (``output=page`` and so on).  All are replaced as a whole, so rerunning the same input
     gives the same tables.  Returns the rows of all outputs as stored.
     """
-    rows = logs.all_rows(logs.decode(raw)).dropDuplicates(logs.OUTPUT_KEY)
+    rows = logs.all_rows(logs.decode(logs.distinct_records(raw)))
     sinks.overwrite(rows, out_dir, "output")
     return raw.sparkSession.read.schema(rows.schema).parquet(out_dir)
 

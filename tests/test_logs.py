@@ -106,3 +106,26 @@ def test_session_entries_only_null_previous_page(spark):
               {"common": common(), "page": {"page_id": "d"}, "ts": 4}]
     pages = logs.page_rows(logs.decode(topic(spark, values)))
     assert sorted(r["page_id"] for r in logs.session_entries(pages).collect()) == ["a", "d"]
+
+
+def test_copies_go_before_records_are_laid_out(spark):
+    rec = {"common": common(), "page": {"page_id": "home"}, "displays": [{"item": "1", "order": "2"}, 5], "ts": "1"}
+    raw = topic(spark, [rec, rec])
+    once = logs.distinct_records(raw.unionByName(raw))
+    # Records are dealt out by key before any task looks for copies.
+    plan = once._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+    rows = logs.all_rows(logs.decode(once))
+    assert sorted(r.display_order or 0 for r in logs.output_rows(rows, "display").collect()) == [0, 0, 2, 2]
+
+
+def test_laid_out_rows_equal_the_single_outputs(spark):
+    # Bodies made up for the test: numbers as text, padded or no numbers at all, and parts of a wrong kind.
+    page = {"common": common(), "page": {"page_id": 1, "during_time": " 812"}, "ts": "17"}
+    values = [page | {"actions": [{"item_tyep": "a", "ts": "5"}, None, {"ts": True}], "displays": {"order": 1}},
+              page | {"displays": [{"query": "q", "order": 1.5, "pos_id": "x"}], "start": {"entry": "icon", "open_ad_id": "3"}},
+              page | {"err": {}}, page | {"page": "home"}, {"common": common(), "start": {"ts": 4}}, {"page": {}, "ts": 1}, "[1]", None]
+    decoded = logs.decode(topic(spark, values))
+    rows = logs.all_rows(decoded)
+    for name, single in logs.split(decoded).items():
+        assert sorted(map(repr, logs.output_rows(rows, name).collect())) == sorted(map(repr, single.collect())), name
