@@ -1,7 +1,7 @@
 """Shared building blocks of the runnable queries: decoded topics and derived tables.
 
 Every function takes the session and the folder holding the raw tables and
-returns a lazy DataFrame; nothing is collected.
+returns a lazy DataFrame; nothing is collected.  Only ``stored_views`` runs at once.
 """
 
 from __future__ import annotations
@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from emporia.functions.timefmt import parse_utc_datetime, utc_date_of
 from emporia.operators import cdc, dau, logs, orders
 from emporia.operators.enrich import users_from_snapshot
+from emporia.session import work_dir
 from emporia.sources import tables
 
+# What sessions are made of.
+VIEW_COLUMNS = [*logs.RECORD_KEY, "mid", "user_id", "channel", "is_new", "page_id", "last_page_id", "during_time", "ts"]
+
 
 def decoded_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.decode(tables.app_log(spark, data_dir))
@@ -23,6 +27,19 @@ def page_rows(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFr
     return logs.page_rows(decoded_logs(spark, data_dir), dedupe=dedupe)
 
 
+def stored_views(spark: SparkSession, data_dir: str, since_ms: int | None = None) -> DataFrame:
+    """Page views with a device and a time, from ``since_ms`` on, as a table of their own.
+
+    Sessions need the views twice, to cut them and to carry open sessions on; stored, they
+    are decoded and freed of copies once.
+    """
+    timed = F.col("ts").isNotNull() if since_ms is None else F.col("ts") >= since_ms
+    views = page_rows(spark, data_dir, dedupe=False).where(F.col("mid").isNotNull() & timed).select(*VIEW_COLUMNS)
+    path = work_dir(spark, "views")
+    views.dropDuplicates(logs.RECORD_KEY).write.parquet(path)
+    return spark.read.schema(views.schema).parquet(path)
+
+
 def session_entries(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
     """Views that open a session; the others are left out before copies are dropped."""
     entries = logs.session_entries(page_rows(spark, data_dir, dedupe=False))

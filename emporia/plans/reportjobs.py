@@ -36,10 +36,7 @@ def _sessions(spark, data_dir, as_of, days):
 def _views_from(spark, data_dir, start):
     """Views since ``start``; sessions that begin in the window hold no earlier ones."""
     first_ms = (start - dt.date(1970, 1, 1)).days * MS_PER_DAY
-    views = inputs.page_rows(spark, data_dir, dedupe=False).where(
-        F.col("mid").isNotNull() & (F.col("ts") >= first_ms)
-    )
-    return views.dropDuplicates(logs.RECORD_KEY)
+    return inputs.stored_views(spark, data_dir, first_ms)
 
 
 def _orders(spark, data_dir, as_of, days):
@@ -162,8 +159,7 @@ def report_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and the orders of their users on the same day, per install channel."""
-    views = inputs.page_rows(spark, data_dir).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    return funnels.by_channel(sessions.sessions(views), inputs.order_wide(spark, data_dir))
+    return funnels.by_channel(sessions.sessions(inputs.stored_views(spark, data_dir)), inputs.order_wide(spark, data_dir))
 
 
 def item_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
