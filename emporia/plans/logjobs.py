@@ -48,16 +48,12 @@ def session_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session with page count, duration and bounce flag."""
-    views = inputs.page_rows(spark, data_dir).where(
-        F.col("mid").isNotNull() & F.col("ts").isNotNull()
-    )
-    return sessions.sessions(views).select(*sessions.SESSION_COLUMNS)
+    return sessions.sessions(inputs.stored_views(spark, data_dir)).select(*sessions.SESSION_COLUMNS)
 
 
 def page_sequences(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
     """Page sequences that many sessions follow, of any length and with detours."""
-    views = inputs.page_rows(spark, data_dir).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    lists, path = sessions.page_lists(views), work_dir(spark, "page_lists")
+    lists, path = sessions.page_lists(inputs.stored_views(spark, data_dir)), work_dir(spark, "page_lists")
     lists.write.parquet(path)
     return sessions.common_sequences(spark.read.schema(lists.schema).parquet(path), min_percent)
 

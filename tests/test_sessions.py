@@ -63,3 +63,11 @@ def test_sessions_match_brute_force_with_small_buckets(spark, sf001):
            for r in sessions.page_steps(views, start, end, bucket_ms=60_000).collect()}
     assert got == dict(want)
     views.unpersist()
+
+
+def test_sessions_read_stored_views_not_the_log(spark, sf0001):
+    from emporia.plans import logjobs
+
+    built = logjobs.sessions_build(spark, sf0001)
+    assert built.count() > 0
+    assert not [f for f in built.inputFiles() if "app_log" in f]
