@@ -111,6 +111,9 @@ def compact_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         ("order_wide", wide_table(f"{root}/order_wide"), inputs.order_wide(spark, data_dir), "detail_id"),
     ]:
         day = F.col(table.partition_col)
+        # Both batches hold the same rows, which are made once.
+        rows.write.parquet(f"{root}/rows_of_{name}")
+        rows = spark.read.schema(rows.schema).parquet(f"{root}/rows_of_{name}")
         bare = {c: F.lit(None).cast(t) for c, t in rows.dtypes if c.startswith(("user_gender", "user_age", "province_name"))}
         table.write_batch(rows.withColumns(bare), 1)
         table.write_batch(rows, 2)

@@ -80,3 +80,17 @@ def test_approximate_daily_devices_within_bounds(spark, sf001):
             assert est[d] == n
         else:
             assert abs(est[d] - n) <= 0.05 * n
+
+
+def test_compaction_makes_the_rows_of_both_batches_once(spark, sf0001, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from emporia.plans import daujobs, inputs
+
+    made = inputs.dau_rows
+    # Each making of the rows would give every device another model.
+    monkeypatch.setattr(inputs, "dau_rows", lambda *a: made(*a).withColumn("model", F.uuid()))
+    monkeypatch.setattr(daujobs, "work_dir", lambda *a: scratch)
+    daujobs.compact_keyed_tables(spark, sf0001)
+    stored = daujobs.dau_store(f"{scratch}/dau").stored(spark)
+    assert stored.count() > stored.select("dt", "mid").distinct().count() == stored.select("dt", "mid", "model").distinct().count()
