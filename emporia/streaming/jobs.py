@@ -158,7 +158,9 @@ def log_split_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
     Every record is decoded once and all outputs are one write.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = logs.all_rows(logs.decode(batch)).dropDuplicates(logs.OUTPUT_KEY)
+        rows = logs.all_rows(logs.decode(logs.distinct_records(batch)))
+        # With a file open for each output, no task has to sort its rows by output first.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(len(logs.OUTPUTS)))
         write_batch_partition(rows, out_dir, batch_id, writer_of(batch), by="output")
 
     return run

@@ -190,3 +190,12 @@ def test_compaction_between_two_runs_of_a_stream(spark, sf0001, scratch):
     assert len(hours()) == table.live(spark).count() == 5
     plan = table.live(spark)._jdf.queryExecution().executedPlan().toString()
     assert "try_element_at" in plan.split("PartitionFilters")[1].split("PushedFilters")[0] or "element_at" in plan
+
+
+def test_split_writes_all_outputs_side_by_side(spark, scratch):
+    own = spark.newSession()  # as every stream has one
+    batch = topic(own, [{"common": common(), "page": {"page_id": "home"}, "start": {"entry": "icon"}, "ts": 1}, "cut off"])
+    jobs.log_split_batch(scratch)(batch, 0)
+    # With fewer open files, Spark would sort each task's rows by output.
+    assert int(own.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= len(logs.OUTPUTS)
+    assert {n: d.count() for n, d in jobs.log_split_outputs(spark, scratch).items() if d.count()} == {"page": 1, "start": 1, "reject": 1}
