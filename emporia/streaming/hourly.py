@@ -56,7 +56,9 @@ def corrections_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
     """Micro-batch function storing one row per day and hour whose count changed."""
     def run(batch: DataFrame, batch_id: int) -> None:
         changed = batch.groupBy("dt", "hr").agg(F.sum("change").alias("change")).where("change <> 0")
-        jobs.write_batch_partition(changed.coalesce(1), out_dir, batch_id, jobs.writer_of(batch))
+        # One file, of at most 24 rows a day.  Sums are made before the rows are brought together: a task
+        # that took over the summing of all partitions would need memory for each of them.
+        jobs.write_batch_partition(changed.repartition(1), out_dir, batch_id, jobs.writer_of(batch))
 
     return run
 

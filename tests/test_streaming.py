@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from collections import Counter
+from pathlib import Path
 
 from emporia.operators import dau, logs
 from emporia.plans import cdcjobs, inputs
@@ -162,6 +163,21 @@ def test_an_earlier_entry_moves_its_device_to_another_hour(spark, scratch):
         assert {r.hr: r.devices for r in hourly.counts(spark, f"{scratch}/out").collect()} == expected
 
 
+def test_hourly_corrections_are_summed_by_many_tasks_and_stored_in_one_file(spark, scratch):
+    entries = [{"common": common(f"mid_{i}"), "page": {"page_id": "home"}, "ts": ms(2025, 3, 15, i % 24)} for i in range(48)]
+    topic(spark, entries).coalesce(1).write.parquet(f"{scratch}/src")
+    query = jobs.start(hourly.corrections(_stream(spark, f"{scratch}/src")), hourly.corrections_batch(f"{scratch}/out"),
+                       f"{scratch}/ck", available_now=True, output_mode="update")
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds}
+    # Once to follow the devices, once to add up their corrections.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [status.getStageInfo(s).numTasks for s in stages].count(partitions) == 2
+    assert len(list(Path(scratch, "out").rglob("*.parquet"))) == 1
+    assert {r.hr: r.devices for r in hourly.counts(spark, f"{scratch}/out").collect()} == {f"{h:02d}": 2 for h in range(24)}
+
+
 def test_compaction_between_two_runs_of_a_stream(spark, sf0001, scratch):
     def entry(mid, day, hour):
         return {"common": common(mid), "page": {"page_id": "home"}, "ts": ms(2025, 3, day, hour)}
